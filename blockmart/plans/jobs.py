@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockmart.operators import decode, market, prices, staging
+from blockmart.operators import decode, land, market, metadata, prices, staging, wallets
 from blockmart.plans.pipeline import ChainData
+from blockmart.sources.workspace import checkpoint_root
 
 _SHARED: dict[tuple[str, str], ChainData] = {}
 
@@ -249,3 +250,99 @@ def breakout_minters(spark: SparkSession, root: str) -> DataFrame:
 def wallet_labels(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).wallet_labels
 
+
+
+# --- the trait-file collection -------------------------------------------------------
+
+
+def land_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return chain_data(spark, root).land_attributes
+
+
+def token_traits(spark: SparkSession, root: str) -> DataFrame:
+    return chain_data(spark, root).token_traits
+
+
+def rarity_scores(spark: SparkSession, root: str) -> DataFrame:
+    return chain_data(spark, root).rarity_scores
+
+
+def land_summary(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return land.land_summary(d.land_attributes, d.nft_trades, d.config.land_collection)
+
+
+def land_flows(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return land.land_flows(d.nft_trades, d.wallet_labels, d.config.land_collection, d.as_of)
+
+
+def land_token_stats(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return land.land_token_stats(d.land_attributes, d.latest_holdings, d.rarity_scores, d.config.land_collection)
+
+
+def land_trait_stats(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return land.land_trait_stats(d.token_traits, d.nft_trades, d.wallet_labels, d.config.land_collection, d.as_of)
+
+
+def trait_floor_by_day(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return land.trait_floor_by_day(d.token_traits, d.nft_trades, d.config.land_collection)
+
+
+# --- token metadata ------------------------------------------------------------------
+
+
+def nft_token_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.nft_token_metadata(chain_data(spark, root).raw.token_metadata)
+
+
+def latest_token_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.latest_token_metadata(chain_data(spark, root).raw.token_metadata)
+
+
+def metadata_trait_rarity(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.metadata_trait_rarity(metadata.latest_token_metadata(chain_data(spark, root).raw.token_metadata))
+
+
+# --- wallets ---------------------------------------------------------------------------
+
+
+def wallet_activity(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return wallets.wallet_activity(d.nft_trades, d.nft_mints)
+
+
+def wallet_realized_pnl(spark: SparkSession, root: str) -> DataFrame:
+    return wallets.wallet_realized_pnl(chain_data(spark, root).nft_trades)
+
+
+def holding_periods(spark: SparkSession, root: str) -> DataFrame:
+    return wallets.holding_periods(chain_data(spark, root).nft_trades)
+
+
+def round_trip_trades(spark: SparkSession, root: str) -> DataFrame:
+    return wallets.round_trip_trades(chain_data(spark, root).nft_trades)
+
+
+def current_owners(spark: SparkSession, root: str) -> DataFrame:
+    return wallets.current_owners(chain_data(spark, root).erc721)
+
+
+def collection_holder_counts(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return wallets.collection_holder_counts(wallets.current_owners(d.erc721), d.config.zero)
+
+
+def mint_flip_returns(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    return wallets.mint_flip_returns(d.nft_mints, d.nft_trades)
+
+
+def wallet_link_components(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    checkpoint_root(spark)
+    edges = wallets.gift_edges(d.erc721, d.exchange_matches, d.punk_events, d.config.zero)
+    return wallets.wallet_link_components(edges)

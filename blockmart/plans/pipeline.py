@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from blockmart.config import DEFAULT, ChainConfig
-from blockmart.operators import decode, labels, market, mints, prices, staging, trades
+from blockmart.operators import decode, labels, land, market, mints, prices, staging, trades
 from blockmart.sources.tables import Tables
 from blockmart.sources.workspace import checkpoint_root
 
@@ -193,3 +193,16 @@ class ChainData:
             self.smart_minters,
             self.breakout_minters,
         )
+
+    # --- the trait-file collection ---------------------------------------------
+    @cached_property
+    def land_attributes(self) -> DataFrame:
+        return land.land_attributes(self.raw.land_traits, self.raw.koda_traits)
+
+    @cached_property
+    def token_traits(self) -> DataFrame:
+        return land.token_traits(self.land_attributes)
+
+    @cached_property
+    def rarity_scores(self) -> DataFrame:
+        return land.rarity_scores(self.token_traits)
