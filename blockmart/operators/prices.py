@@ -75,11 +75,13 @@ def minute_prices(
     registry: DataFrame,
     spread_minutes: int = TICK_SPREAD_MINUTES,
     max_registry_rows: int = 100_000,
+    with_tick_time: bool = False,
 ) -> DataFrame:
     """Per ``(contract_address, minute)`` the price of the latest tick covering that minute.
 
     ``registry`` is a :func:`token_registry` result.  It is broadcast when it
-    holds at most ``max_registry_rows`` rows and shuffled otherwise.
+    holds at most ``max_registry_rows`` rows and shuffled otherwise.  With
+    ``with_tick_time`` the time of the chosen tick is kept as ``tick_ts``.
     """
     reg = registry.select(
         F.col("id").alias("token_id"), "address", "symbol", "decimals", "end_at"
@@ -105,6 +107,7 @@ def minute_prices(
         F.struct("ts", "price", "decimals", "symbol").alias("tick"),
     )
     latest = spread.groupBy("contract_address", "minute").agg(F.max("tick").alias("tick"))
+    extra = [F.col("tick.ts").alias("tick_ts")] if with_tick_time else []
     return latest.select(
         "minute",
         F.col("tick.price").alias("price"),
@@ -112,6 +115,7 @@ def minute_prices(
         "contract_address",
         F.col("tick.symbol").alias("symbol"),
         utc_day("minute").alias("dt"),
+        *extra,
     )
 
 

@@ -60,7 +60,15 @@ def exchange_matches(calls: DataFrame, transactions: DataFrame, config: ChainCon
 
     A call landed under both exchange versions counts once.  The first four
     bytes of the buy call data say where the NFT contract and token ID sit.
+    Transaction sender and recipient come from the landed transactions.
     """
+    return decode_match_calls(calls, config).drop("call_trace_address").join(
+        transaction_parties(transactions), "tx_hash", "left"
+    )
+
+
+def decode_match_calls(calls: DataFrame, config: ChainConfig = DEFAULT) -> DataFrame:
+    """The valid, de-duplicated order-match calls decoded into sales (no transaction columns)."""
     fee = config.fee_wallet
     kept = calls.where(F.col("call_success") & ((_addr(3) == fee) | (_addr(10) == fee))).dropDuplicates(
         ["call_tx_hash", "call_trace_address"]
@@ -94,8 +102,9 @@ def exchange_matches(calls: DataFrame, transactions: DataFrame, config: ChainCon
         standard.alias("erc_standard"),
         contract.alias("nft_contract_address"),
         token.alias("token_id"),
+        "call_trace_address",
     )
-    return decoded.join(transaction_parties(transactions), "tx_hash", "left")
+    return decoded
 
 
 def _nft_transfer_counts(matches: DataFrame, erc721: DataFrame, erc1155: DataFrame, zero: str):

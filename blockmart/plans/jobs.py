@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockmart.operators import decode, land, market, metadata, prices, staging, wallets
 from blockmart.plans.pipeline import ChainData
-from blockmart.sources.workspace import checkpoint_root
+from blockmart.sources.sinks import DayPartitionedTable
+from blockmart.sources.workspace import checkpoint_root, run_folder
+from blockmart.streaming import jobs as streams
 
 _SHARED: dict[tuple[str, str], ChainData] = {}
 
@@ -346,3 +348,36 @@ def wallet_link_components(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     edges = wallets.gift_edges(d.erc721, d.exchange_matches, d.punk_events, d.config.zero)
     return wallets.wallet_link_components(edges)
+
+
+# --- streaming -------------------------------------------------------------------------
+
+
+def _table_name(prefix: str, folder: str) -> str:
+    return f"{prefix}_{folder.rstrip('/').rsplit('/', 1)[-1]}"
+
+
+def stream_erc721_transfers(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    run = run_folder(spark, "stream_erc721_transfers")
+    table = DayPartitionedTable(spark, _table_name("erc721_stream", run), f"{run}/table")
+    streams.stream_erc721_transfers(spark, root, d.raw.chain_blocks, table, f"{run}/checkpoint").awaitTermination()
+    return table.read(streams.ERC721_COLUMNS)
+
+
+def stream_minute_prices(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    run = run_folder(spark, "stream_minute_prices")
+    table = DayPartitionedTable(spark, _table_name("minute_price_stream", run), f"{run}/table")
+    streams.stream_minute_prices(spark, root, d.registry, table, f"{run}/checkpoint").awaitTermination()
+    return table.read(streams.PRICE_COLUMNS)
+
+
+def stream_match_volume(spark: SparkSession, root: str) -> DataFrame:
+    d = chain_data(spark, root)
+    run = run_folder(spark, "stream_match_volume")
+    name = run.rstrip("/").rsplit("/", 1)[-1]
+    matches = DayPartitionedTable(spark, f"valid_matches_{name}", f"{run}/matches")
+    volume = DayPartitionedTable(spark, f"match_volume_{name}", f"{run}/volume")
+    streams.stream_match_volume(spark, root, matches, volume, f"{run}/checkpoint", d.config).awaitTermination()
+    return volume.read(["dt", "nft_contract_address", "matches", "eth_volume"])
