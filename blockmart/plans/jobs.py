@@ -10,8 +10,13 @@ trades, mints), just as the daily build stores them once for every mart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blockmart.functions.timeutil import utc_day
 from blockmart.operators import decode, land, market, metadata, prices, staging, wallets
+from blockmart.operators.mints import MINT_COLUMNS
+from blockmart.operators.trades import NFT_TRADE_COLUMNS
+from blockmart.plans import builds
 from blockmart.plans.pipeline import ChainData
 from blockmart.sources.sinks import DayPartitionedTable
 from blockmart.sources.workspace import checkpoint_root, run_folder
@@ -19,6 +24,11 @@ from blockmart.streaming import jobs as streams
 
 _SHARED: dict[tuple[str, str], ChainData] = {}
 
+BACKFILL_COLUMNS = [
+    "platform", "tx_hash", "block_time", "dt", "nft_contract_address", "nft_token_id",
+    "buyer", "seller", "eth_amount", "usd_amount",
+]
+
 
 def chain_data(spark: SparkSession, root: str) -> ChainData:
     """The shared :class:`ChainData` of this application and root folder."""
@@ -31,21 +41,45 @@ def chain_data(spark: SparkSession, root: str) -> ChainData:
 # --- staging and data quality ----------------------------------------------------
 
 
+STAGED_TRANSACTION_COLUMNS = [
+    "hash", "block_number", "block_time", "from_address", "to_address", "value", "receipt_status", "dt",
+]
+STAGED_LOG_COLUMNS = [
+    "transaction_hash", "log_index", "block_number", "block_time", "address", "topics", "data", "dt",
+]
+STAGED_TRACE_COLUMNS = [
+    "transaction_hash", "trace_address", "block_number", "trace_type", "from_address", "to_address",
+    "value", "status", "dt",
+]
+
+
 def stage_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_transactions(chain_data(spark, root).raw.chain_transactions)
+    """Stage landed transactions into a day-partitioned table and return its rows."""
+    frame = staging.stage_transactions(chain_data(spark, root).raw.chain_transactions)
+    table = builds.build_staged(spark, "staged_transactions", frame, run_folder(spark, "staged_transactions"))
+    return table.read(STAGED_TRANSACTION_COLUMNS)
 
 
 def stage_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Stage landed logs (with block times) into a day-partitioned table and return its rows."""
     raw = chain_data(spark, root).raw
-    return staging.stage_logs(raw.chain_logs, raw.chain_blocks)
+    frame = staging.stage_logs(raw.chain_logs, raw.chain_blocks)
+    table = builds.build_staged(spark, "staged_logs", frame, run_folder(spark, "staged_logs"))
+    return table.read(STAGED_LOG_COLUMNS)
 
 
 def stage_traces(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_traces(chain_data(spark, root).raw.chain_traces)
+    """Stage landed traces into a day-partitioned table and return its rows."""
+    frame = staging.stage_traces(chain_data(spark, root).raw.chain_traces)
+    table = builds.build_staged(spark, "staged_traces", frame, run_folder(spark, "staged_traces"))
+    return table.read(STAGED_TRACE_COLUMNS)
 
 
 def transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return staging.transactions_upsert(chain_data(spark, root).raw.chain_transactions)
+    """Merge the landed transactions into a staged table keyed by hash and return its rows."""
+    raw = chain_data(spark, root).raw.chain_transactions
+    table = builds.upsert_transactions(spark, raw, run_folder(spark, "transactions_upsert"))
+    return table.read(STAGED_TRANSACTION_COLUMNS + ["loaded_at"])
 
 
 def daily_block_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +92,11 @@ def block_transaction_count_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logs_without_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine logs whose transaction did not land; matched logs go to the staged table."""
     raw = chain_data(spark, root).raw
-    return staging.logs_without_transaction(raw.chain_logs, raw.chain_transactions)
+    run = run_folder(spark, "log_quarantine")
+    _, quarantined = builds.quarantine_logs(spark, raw.chain_logs, raw.chain_transactions, f"{run}/staged", f"{run}/quarantine")
+    return quarantined.read(["transaction_hash", "log_index", "block_number", "dt"])
 
 
 def created_contracts(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +190,19 @@ def punk_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nft_trades(spark: SparkSession, root: str) -> DataFrame:
-    return chain_data(spark, root).nft_trades
+    """Build the day-partitioned trade table and return its rows."""
+    table = builds.build_nft_trades(chain_data(spark, root), run_folder(spark, "nft_trades"))
+    return table.read(NFT_TRADE_COLUMNS)
+
+
+def backfill_trades_window(
+    spark: SparkSession, root: str, start: str = "2024-03-01", end: str = "2024-03-08"
+) -> DataFrame:
+    """Build the trade table, then recompute ``[start, end)`` in place; return the window's stored rows."""
+    d = chain_data(spark, root)
+    table = builds.build_nft_trades(d, run_folder(spark, "nft_trades"))
+    window = builds.backfill_trades(d, table, start, end)
+    return table.read(BACKFILL_COLUMNS).where(F.col("dt").isin(window))
 
 
 def erc721_mints(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +214,9 @@ def erc1155_mints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nft_mints(spark: SparkSession, root: str) -> DataFrame:
-    return chain_data(spark, root).nft_mints
+    """Build the day-partitioned mint table and return its rows."""
+    table = builds.build_nft_mints(chain_data(spark, root), run_folder(spark, "nft_mints"))
+    return table.read(MINT_COLUMNS)
 
 
 # --- market statistics -------------------------------------------------------------
@@ -250,7 +301,21 @@ def breakout_minters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wallet_labels(spark: SparkSession, root: str) -> DataFrame:
-    return chain_data(spark, root).wallet_labels
+    """Rebuild the wallet label table whole and return its rows."""
+    return builds.rebuild_labels(spark, chain_data(spark, root).wallet_labels, run_folder(spark, "wallet_labels"))
+
+
+def daily_price_export(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Export minute prices as daily CSV folders for ``[start, end)`` (default: every day with ticks)."""
+    d = chain_data(spark, root)
+    ticks = d.raw.price_ticks
+    if start is None or end is None:
+        bounds = ticks.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
+            utc_day("lo").alias("lo"), F.date_add(utc_day("hi"), 1).alias("hi")
+        ).first()
+        start, end = start or bounds["lo"], end or bounds["hi"]
+    table = builds.export_daily_prices(spark, ticks, d.registry, run_folder(spark, "price_export"), start, end)
+    return table.read(builds.PRICE_EXPORT_COLUMNS)
 
 
 
