@@ -94,6 +94,9 @@ class DayPartitionedTable:
         return self.spark.table(self.name).columns
 
     def read(self, column_order: list[str] | None = None) -> DataFrame:
+        """The stored rows.  The file listing is refreshed first: streaming micro-batches
+        write through their own session, whose writes the caller's cached listing misses."""
+        self.spark.catalog.refreshTable(self.name)
         df = self.spark.table(self.name)
         return df.select(*column_order) if column_order else df
 
