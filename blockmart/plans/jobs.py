@@ -30,6 +30,13 @@ BACKFILL_COLUMNS = [
 ]
 
 
+def forget_shared(spark: SparkSession) -> None:
+    """Drop this application's shared intermediates (for example after new files land)."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _SHARED if k[0] == app]:
+        del _SHARED[key]
+
+
 def chain_data(spark: SparkSession, root: str) -> ChainData:
     """The shared :class:`ChainData` of this application and root folder."""
     key = (spark.sparkContext.applicationId, root)
