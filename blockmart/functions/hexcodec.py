@@ -64,6 +64,15 @@ def _wide_hex_to_decimal(values: pd.Series) -> pd.Series:
     return values.map(lambda h: None if h is None else str(int(h, 16)))
 
 
+def small_uint(hex_digits: Column | str) -> Column:
+    """A hex word as a long when its value is below 2^63, else null (never an overflow error)."""
+    h = F.lpad(F.lower(col_(hex_digits)), WORD_HEX, "0")
+    fits = (F.substring(h, 1, WORD_HEX - 16) == F.lit("0" * (WORD_HEX - 16))) & (
+        F.substring(h, WORD_HEX - 15, 1) < F.lit("8")
+    )
+    return F.when(fits & (F.length(col_(hex_digits)) > 0), F.conv(F.substring(h, WORD_HEX - 15, 16), 16, 10).cast("long"))
+
+
 def uint256_word(hex_text: Column | str, index: int) -> Column:
     """Decimal text of the ``index``-th 32-byte word of ``0x`` hex data."""
     return uint256_text(word(hex_text, index))

@@ -20,6 +20,7 @@ from blockmart.config import (
     ChainConfig,
 )
 from blockmart.functions.hexcodec import (
+    small_uint,
     strip_0x,
     topic_address,
     topic_uint,
@@ -169,3 +170,84 @@ def uint256_token_ids(logs: DataFrame) -> DataFrame:
         uint256_text("word").alias("token_id"),
         (F.substring(F.lpad("word", 64, "0"), 1, 48) != F.lit("0" * 48)).alias("over_64_bits"),
     )
+
+
+MATCH_SELECTOR = "ab834bab"  # atomicMatch_ of the order-matching exchange
+MATCH_ADDRESSES = 14
+MATCH_UINTS = 18
+CALLDATA_BUY_LENGTH_WORD = 40  # after addrs[14], uints[18] and the eight fee/side/kind/how flags
+
+
+def decode_match_calls_from_traces(
+    traces: DataFrame,
+    blocks: DataFrame,
+    transactions: DataFrame | None = None,
+    config: ChainConfig = DEFAULT,
+) -> DataFrame:
+    """Order-match calls to the exchanges, decoded from trace inputs into the exchange call table shape.
+
+    The call arguments are 32-byte words: fourteen addresses, eighteen
+    unsigned integers (exact decimal text), eight flag words, then the byte
+    length of the buy-side call data followed by those bytes, as the exports
+    land them.  A call succeeds when its trace did and, if its transaction
+    landed, the transaction did too (a reverted transaction reverts every call).
+    """
+    versions = F.create_map(
+        *[x for i, a in enumerate(config.exchanges) for x in (F.lit(a), F.lit(i + 1))]
+    )
+    calls = (
+        traces.where(
+            F.lower("to_address").isin(*config.exchanges)
+            & (F.substring(F.lower("input"), 3, 8) == MATCH_SELECTOR)
+        )
+        .select(
+            F.lower("transaction_hash").alias("call_tx_hash"),
+            F.col("trace_address").alias("call_trace_address"),
+            F.col("block_number").alias("call_block_number"),
+            (F.col("status") == 1).alias("call_success"),
+            F.element_at(versions, F.lower("to_address")).alias("exchange_version"),
+            F.substring(F.lower("input"), 11, 1 << 30).alias("args"),
+            "dt",
+        )
+        .dropDuplicates(["call_tx_hash", "call_trace_address"])
+    )
+
+    def arg_word(i: int):
+        return F.substring("args", 1 + 64 * i, 64)
+
+    length = small_uint(arg_word(CALLDATA_BUY_LENGTH_WORD))
+    fits = length <= F.lit(1 << 24)
+    calldata = F.when(
+        fits, F.unhex(F.substring("args", 64 * (CALLDATA_BUY_LENGTH_WORD + 1) + 1, length.cast("int") * 2))
+    )
+    decoded = calls.select(
+        "exchange_version",
+        "call_tx_hash",
+        "call_trace_address",
+        "call_block_number",
+        "call_success",
+        F.array(*[F.concat(F.lit("0x"), F.substring(arg_word(i), 25, 40)) for i in range(MATCH_ADDRESSES)]).alias("addrs"),
+        F.array(*[uint256_text(arg_word(MATCH_ADDRESSES + i)) for i in range(MATCH_UINTS)]).alias("uints"),
+        calldata.alias("calldata_buy"),
+        "dt",
+    )
+    if transactions is not None:
+        receipts = transactions.groupBy(F.lower("hash").alias("call_tx_hash")).agg(
+            F.min("receipt_status").alias("receipt_status")
+        )
+        decoded = decoded.join(receipts, "call_tx_hash", "left").withColumn(
+            "call_success", F.col("call_success") & (F.coalesce("receipt_status", F.lit(1)) == 1)
+        )
+    timed = attach_block_time(decoded, blocks, "call_block_number").withColumnRenamed("block_time", "call_block_time")
+    return timed.select(
+        "exchange_version",
+        "call_tx_hash",
+        "call_trace_address",
+        "call_block_number",
+        "call_block_time",
+        "call_success",
+        "addrs",
+        "uints",
+        "calldata_buy",
+        "dt",
+    )

@@ -125,14 +125,24 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LATE_SOURCES = {
+    "chain_logs": ["transaction_hash", "log_index"],
+    "chain_transactions": ["hash"],
+}
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    raw = chain_data(spark, root).raw
-    return staging.late_arrivals(
-        {
-            "chain_logs": (raw.chain_logs, ["transaction_hash", "log_index"]),
-            "chain_transactions": (raw.chain_transactions, ["hash"]),
-        }
-    )
+    """Stream both landed tables, routing late rows to side tables, and report lateness per day."""
+    run = run_folder(spark, "late_arrivals")
+    tables = {}
+    for source, keys in LATE_SOURCES.items():
+        main = builds.table_for(spark, f"{source}_on_time", f"{run}/{source}/main")
+        late = builds.table_for(spark, f"{source}_late", f"{run}/{source}/late")
+        streams.stream_late_arrivals(
+            spark, root, source, keys, main, late, f"{run}/{source}/checkpoint"
+        ).awaitTermination()
+        tables[source] = (main, late)
+    return streams.late_arrival_stats(tables)
 
 
 # --- decoding ----------------------------------------------------------------------
@@ -154,6 +164,13 @@ def decode_punk_events(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).punk_events
 
 
+def decode_match_calls_from_traces(spark: SparkSession, root: str) -> DataFrame:
+    raw = chain_data(spark, root).raw
+    return decode.decode_match_calls_from_traces(
+        raw.chain_traces, raw.chain_blocks, raw.chain_transactions, chain_data(spark, root).config
+    )
+
+
 def token_transfers(spark: SparkSession, root: str) -> DataFrame:
     return decode.token_transfers(chain_data(spark, root).raw.chain_logs)
 

@@ -146,3 +146,54 @@ def match_volume(matches: DataFrame, config: ChainConfig = DEFAULT) -> DataFrame
         F.count("*").alias("matches"),
         F.coalesce(F.sum(F.when(native, F.col("raw_amount") / F.lit(1e18))), F.lit(0.0)).alias("eth_volume"),
     )
+
+
+def stream_late_arrivals(
+    spark: SparkSession,
+    folder: str,
+    source: str,
+    keys: list[str],
+    main: DayPartitionedTable,
+    late: DayPartitionedTable,
+    checkpoint: str,
+    late_after_days: int = 1,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Route one landed table's rows by lateness: on-time rows to ``main``, late rows to ``late``.
+
+    A row is late when the UTC day of ``loaded_at`` is more than
+    ``late_after_days`` after its ``dt``.  Rows are stored once per key.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.dropDuplicates(keys)
+        day_gap = F.datediff(
+            F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")), F.col("dt")
+        )
+        insert_new(late, distinct.where(day_gap > late_after_days), keys)
+        insert_new(main, distinct.where(~(day_gap > late_after_days)), keys)
+
+    return _run(read_landed_stream(spark, folder, source, files_per_trigger), handle, checkpoint)
+
+
+def late_arrival_stats(tables: dict[str, tuple[DayPartitionedTable, DayPartitionedTable]]) -> DataFrame:
+    """Per source and day: distinct rows, late rows and the greatest load delay in hours."""
+    parts = []
+    for name, (main, late) in tables.items():
+        rows = main.read().select("dt", "loaded_at", F.lit(False).alias("is_late")).unionByName(
+            late.read().select("dt", "loaded_at", F.lit(True).alias("is_late"))
+        )
+        delay = (F.unix_micros("loaded_at") - F.unix_date("dt").cast("long") * F.lit(86_400_000_000)) / F.lit(3.6e9)
+        parts.append(
+            rows.groupBy("dt")
+            .agg(
+                F.count("*").alias("total"),
+                F.count(F.when(F.col("is_late"), 1)).alias("late"),
+                F.max(delay).alias("max_delay_hours"),
+            )
+            .select(F.lit(name).alias("source"), "dt", "total", "late", "max_delay_hours")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
