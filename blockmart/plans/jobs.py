@@ -439,6 +439,16 @@ def wallet_link_components(spark: SparkSession, root: str) -> DataFrame:
     return wallets.wallet_link_components(edges)
 
 
+# --- the daily build ---------------------------------------------------------------------
+
+
+def daily_model_build(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole daily build into a new folder and return its per-model report."""
+    from blockmart.plans.daily import daily_model_build as build
+
+    return build(ChainData(spark, root), run_folder(spark, "daily_model_build"), run_id="daily")
+
+
 # --- streaming -------------------------------------------------------------------------
 
 
