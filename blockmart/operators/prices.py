@@ -76,6 +76,7 @@ def minute_prices(
     spread_minutes: int = TICK_SPREAD_MINUTES,
     max_registry_rows: int = 100_000,
     with_tick_time: bool = False,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Per ``(contract_address, minute)`` the price of the latest tick covering that minute.
 
@@ -106,6 +107,8 @@ def minute_prices(
         F.timestamp_seconds(F.unix_seconds(minute_floor("ts")) + F.col("k") * 60).alias("minute"),
         F.struct("ts", "price", "decimals", "symbol").alias("tick"),
     )
+    if keys is not None:
+        spread = spread.join(keys, ["contract_address", "minute"], "left_semi")
     latest = spread.groupBy("contract_address", "minute").agg(F.max("tick").alias("tick"))
     extra = [F.col("tick.ts").alias("tick_ts")] if with_tick_time else []
     return latest.select(
@@ -119,6 +122,25 @@ def minute_prices(
     )
 
 
+def minute_prices_at(
+    ticks: DataFrame,
+    registry: DataFrame,
+    needed: DataFrame,
+    spread_minutes: int = TICK_SPREAD_MINUTES,
+    max_registry_rows: int = 100_000,
+) -> DataFrame:
+    """:func:`minute_prices` rows for the ``(contract_address, minute)`` keys of ``needed`` only.
+
+    Each key gets exactly the row the full table has.  Tick copies are
+    semi-joined to the keys before the per-minute aggregate, so pricing
+    trades never shuffles or stores the whole minute table.
+    """
+    keys = needed.select("contract_address", "minute").where(
+        F.col("contract_address").isNotNull() & F.col("minute").isNotNull()
+    )
+    return minute_prices(ticks, registry, spread_minutes, max_registry_rows, keys=keys)
+
+
 def ticks_for_days(
     ticks: DataFrame, start: str | _dt.date, end: str | _dt.date, spread_minutes: int = TICK_SPREAD_MINUTES
 ) -> DataFrame:

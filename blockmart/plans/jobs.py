@@ -289,7 +289,7 @@ def currency_mix_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def unpriced_trades(spark: SparkSession, root: str) -> DataFrame:
     d = chain_data(spark, root)
-    return market.unpriced_trades(d.exchange_trades, d.minute_prices, d.config.weth)
+    return market.unpriced_trades(d.exchange_trades, d.trade_prices, d.config.weth)
 
 
 def erc20_daily_volumes(spark: SparkSession, root: str) -> DataFrame:

@@ -99,6 +99,35 @@ class ChainData:
     def minute_prices(self) -> DataFrame:
         return self._shared(prices.minute_prices(self.raw.price_ticks, self.registry))
 
+    @cached_property
+    def price_keys(self) -> DataFrame:
+        """The (contract, minute) keys that trades and mints are priced at."""
+        from pyspark.sql import functions as F
+
+        from blockmart.functions.timeutil import minute_floor
+
+        calls = trades.decode_match_calls(self.raw.match_calls, self.config)
+        weth = F.lit(self.config.weth)
+        mint_times = (
+            self.erc721.where(F.col("from_address") == self.config.zero).select("evt_block_time")
+            .unionByName(self.erc1155.where(F.col("from_address") == self.config.zero).select("evt_block_time"))
+        )
+        return (
+            calls.select(F.col("currency_contract").alias("contract_address"), minute_floor("block_time").alias("minute"))
+            .unionByName(calls.select(weth.alias("contract_address"), minute_floor("block_time").alias("minute")))
+            .unionByName(
+                self.punk_events.where(F.col("event") == "bought").select(
+                    weth.alias("contract_address"), minute_floor("evt_block_time").alias("minute")
+                )
+            )
+            .unionByName(mint_times.select(weth.alias("contract_address"), minute_floor("evt_block_time").alias("minute")))
+        )
+
+    @cached_property
+    def trade_prices(self) -> DataFrame:
+        """Minute prices at the keys trades and mints need (the same rows :attr:`minute_prices` has there)."""
+        return self._shared(prices.minute_prices_at(self.raw.price_ticks, self.registry, self.price_keys))
+
     # --- trades and mints -------------------------------------------------------
     @cached_property
     def exchange_matches(self) -> DataFrame:
@@ -110,7 +139,7 @@ class ChainData:
             self.exchange_matches,
             self.erc721,
             self.erc1155,
-            self.minute_prices,
+            self.trade_prices,
             self.raw.aggregator_contracts,
             self.config,
         )
@@ -121,7 +150,7 @@ class ChainData:
             self.punk_events,
             self.erc20,
             self.raw.chain_transactions,
-            self.minute_prices,
+            self.trade_prices,
             self.raw.aggregator_contracts,
             self.config,
         )
@@ -135,12 +164,12 @@ class ChainData:
     @cached_property
     def erc721_mints(self) -> DataFrame:
         return mints.erc721_mints(
-            self.erc721, self.raw.chain_transactions, self.raw.chain_traces, self.minute_prices, self.config
+            self.erc721, self.raw.chain_transactions, self.raw.chain_traces, self.trade_prices, self.config
         )
 
     @cached_property
     def erc1155_mints(self) -> DataFrame:
-        return mints.erc1155_mints(self.erc1155, self.raw.chain_transactions, self.minute_prices, self.config)
+        return mints.erc1155_mints(self.erc1155, self.raw.chain_transactions, self.trade_prices, self.config)
 
     @cached_property
     def nft_mints(self) -> DataFrame:
