@@ -439,6 +439,24 @@ def wallet_link_components(spark: SparkSession, root: str) -> DataFrame:
     return wallets.wallet_link_components(edges)
 
 
+# --- learned scores ----------------------------------------------------------------------
+
+
+def wallet_label_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Score every wallet for the Smart Money labels from its trading features."""
+    from blockmart.operators import learning
+
+    d = chain_data(spark, root)
+    return learning.wallet_label_classifier(learning.wallet_features(d.nft_trades, d.nft_mints), d.wallet_labels)
+
+
+def floor_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast each collection's next-day floor from its recent daily floors."""
+    from blockmart.operators import learning
+
+    return learning.floor_price_forecast(market.daily_floor_prices(chain_data(spark, root).nft_trades))
+
+
 # --- the daily build ---------------------------------------------------------------------
 
 
