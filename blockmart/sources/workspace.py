@@ -1,8 +1,9 @@
 """Where jobs keep the tables they write and the state they restart from.
 
 On a cluster ``spark.checkpoint.dir`` names shared storage; everything a job
-writes goes below it.  Only when the session has no such setting (local runs
-and tests) is a fresh local folder created and registered.
+writes goes below it.  Only a local-mode session without that setting (local
+runs and tests) gets a fresh local folder; a cluster session without it is an
+error, since executors on other machines could not read a local folder.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage before running these jobs on a cluster")
         configured = tempfile.mkdtemp(prefix="blockmart-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
