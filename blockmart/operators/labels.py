@@ -97,7 +97,8 @@ def smart_holders(
 
     The holder of a token is its latest acquirer, by purchase or ERC-721 mint
     (cost 0); at equal times a purchase beats a mint.  A collection's floor is
-    its floor on its latest trading day; never-traded collections add nothing.
+    its daily floor on its latest trading day (null when that day had no
+    priced trade); never-traded collections add nothing.
     """
     held = latest_by(
         _acquisitions(trades, erc721, zero),
@@ -105,9 +106,12 @@ def smart_holders(
         [F.col("block_time"), F.col("is_purchase"), F.col("tx_hash")],
         ["holder", "cost"],
     )
-    floors = latest_by(
-        daily_floor_prices(trades), ["nft_contract_address"], [F.col("day")], ["floor_eth"]
-    )
+    last_day = trades.groupBy("nft_contract_address").agg(F.max(utc_day("block_time")).alias("day"))
+    floors = last_day.join(
+        daily_floor_prices(trades).select("nft_contract_address", "day", "floor_eth"),
+        ["nft_contract_address", "day"],
+        "left",
+    ).select("nft_contract_address", "floor_eth")
     gains = (
         held.where(F.col("holder").isNotNull())
         .join(floors, "nft_contract_address", "left")

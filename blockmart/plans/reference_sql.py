@@ -396,7 +396,10 @@ held AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nft_contract_address, nft_token_id
                                                 ORDER BY block_time DESC NULLS LAST, is_purchase DESC, tx_hash DESC) AS rn
                  FROM acquisitions) WHERE rn = 1),
-last_floor AS (SELECT nft_contract_address, arg_max(floor_eth, day) AS floor_eth FROM floors GROUP BY ALL),
+last_floor AS (
+  SELECT l.nft_contract_address, f.floor_eth
+  FROM (SELECT nft_contract_address, max({_day('epoch(block_time)')}) AS day FROM nft_trades GROUP BY ALL) l
+  LEFT JOIN floors f ON f.nft_contract_address = l.nft_contract_address AND f.day = l.day),
 holder_labels AS (
   SELECT address, 'Smart NFT Holder' AS label, 'Smart Money' AS label_type FROM (
     SELECT h.holder AS address, sum(f.floor_eth - h.cost) AS gain
