@@ -46,12 +46,14 @@ def erc721_mints(
     traces: DataFrame,
     prices: DataFrame,
     config: ChainConfig = DEFAULT,
+    legacy: bool = False,
 ) -> DataFrame:
     """Mint cost per ERC-721 token: the transaction's value net of refunds, split over its token IDs.
 
     Refunds (successful calls from the transaction's recipient back to its
     sender) are summed per transaction before joining, so several refunds
-    never multiply the payment.
+    never multiply the payment.  ``legacy=True`` counts the payment once per
+    refund trace, as the classic SQL formulation's join did.
     """
     mints = erc721.where(F.col("from_address") == config.zero)
     txs = _transactions(transactions).join(mints.select("evt_tx_hash").distinct(), "evt_tx_hash", "left_semi")
@@ -71,11 +73,14 @@ def erc721_mints(
         refund_traces.join(txs, "evt_tx_hash")
         .where((F.col("r_from") == F.col("tx_to")) & (F.col("r_to") == F.col("tx_from")))
         .groupBy("evt_tx_hash")
-        .agg(F.sum("r_value").alias("refunds"))
+        .agg(F.sum("r_value").alias("refunds"), F.count("*").alias("n_refunds"))
     )
     per_tx = mints.groupBy("evt_tx_hash").agg(F.count_distinct("token_id").alias("n_tokens"))
     costed = joined.join(refunds, "evt_tx_hash", "left").join(per_tx, "evt_tx_hash")
-    net = F.col("tx_value") - F.coalesce(F.col("refunds"), F.lit(0).cast("decimal(38,0)"))
+    paid = F.col("tx_value")
+    if legacy:
+        paid = paid * F.greatest(F.coalesce(F.col("n_refunds"), F.lit(1)), F.lit(1)).cast("decimal(38,0)")
+    net = paid - F.coalesce(F.col("refunds"), F.lit(0).cast("decimal(38,0)"))
     eth = wei_to_eth(net) / F.col("n_tokens")
     out = _usd(costed.withColumn("eth_mint_price", eth), prices, config)
     return out.select(
@@ -93,9 +98,16 @@ def erc721_mints(
 
 
 def erc1155_mints(
-    erc1155: DataFrame, transactions: DataFrame, prices: DataFrame, config: ChainConfig = DEFAULT
+    erc1155: DataFrame,
+    transactions: DataFrame,
+    prices: DataFrame,
+    config: ChainConfig = DEFAULT,
+    legacy: bool = False,
 ) -> DataFrame:
-    """Mint cost per ERC-1155 mint event: the transaction's value split over its token IDs."""
+    """Mint cost per ERC-1155 mint event: the transaction's value split over its token IDs.
+
+    ``legacy=True`` tags the rows ``erc_1155``, as the classic mint table did.
+    """
     mints = erc1155.where(F.col("from_address") == config.zero)
     txs = _transactions(transactions)
     per_tx = mints.groupBy("evt_tx_hash").agg(F.count_distinct("token_id").alias("n_tokens"))
@@ -113,7 +125,7 @@ def erc1155_mints(
         F.col("to_address").alias("minter"),
         "eth_mint_price",
         (F.col("eth_mint_price") * F.col("w_price")).alias("usd_mint_price"),
-        F.lit("erc1155").alias("erc_standard"),
+        F.lit("erc_1155" if legacy else "erc1155").alias("erc_standard"),
     )
 
 

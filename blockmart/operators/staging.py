@@ -279,3 +279,8 @@ def late_flags(df: DataFrame, keys: list[str], late_after_days: int = 1) -> Data
         (F.datediff(utc_day(loaded), day) > late_after_days).alias("is_late"),
         delay.alias("delay_hours"),
     )
+
+
+def mismatched_rows(df: DataFrame, actual: str, expected: str) -> DataFrame:
+    """Rows where two columns differ, comparing nulls as values (a null on one side is a mismatch)."""
+    return df.where(~F.col(actual).eqNullSafe(F.col(expected)))

@@ -55,19 +55,23 @@ def transaction_parties(transactions: DataFrame) -> DataFrame:
     ).dropDuplicates(["tx_hash"])
 
 
-def exchange_matches(calls: DataFrame, transactions: DataFrame, config: ChainConfig = DEFAULT) -> DataFrame:
+def exchange_matches(
+    calls: DataFrame, transactions: DataFrame, config: ChainConfig = DEFAULT, legacy: bool = False
+) -> DataFrame:
     """Successful order-match calls paying the exchange fee wallet, decoded into sales.
 
     A call landed under both exchange versions counts once.  The first four
     bytes of the buy call data say where the NFT contract and token ID sit.
     Transaction sender and recipient come from the landed transactions.
+    ``legacy=True`` leaves the ``96809f90`` selector without a standard, as
+    the classic SQL formulation did.
     """
-    return decode_match_calls(calls, config).drop("call_trace_address").join(
+    return decode_match_calls(calls, config, legacy).drop("call_trace_address").join(
         transaction_parties(transactions), "tx_hash", "left"
     )
 
 
-def decode_match_calls(calls: DataFrame, config: ChainConfig = DEFAULT) -> DataFrame:
+def decode_match_calls(calls: DataFrame, config: ChainConfig = DEFAULT, legacy: bool = False) -> DataFrame:
     """The valid, de-duplicated order-match calls decoded into sales (no transaction columns)."""
     fee = config.fee_wallet
     kept = calls.where(F.col("call_success") & ((_addr(3) == fee) | (_addr(10) == fee))).dropDuplicates(
@@ -76,9 +80,10 @@ def decode_match_calls(calls: DataFrame, config: ChainConfig = DEFAULT) -> DataF
     sel = selector("calldata_buy")
     in_data = sel.isin(SELECTOR_ERC721_SAFE, SELECTOR_ERC1155_SAFE)
     in_args = sel.isin(SELECTOR_TRANSFER_FROM, SELECTOR_ERC1155_TRANSFER)
+    erc1155_selectors = [SELECTOR_ERC1155_TRANSFER] if legacy else [SELECTOR_ERC1155_SAFE, SELECTOR_ERC1155_TRANSFER]
     standard = (
         F.when(sel.isin(SELECTOR_ERC721_SAFE, SELECTOR_TRANSFER_FROM), "erc721")
-        .when(sel.isin(SELECTOR_ERC1155_SAFE, SELECTOR_ERC1155_TRANSFER), "erc1155")
+        .when(sel.isin(*erc1155_selectors), "erc1155")
     )
     contract = F.when(in_data, address_from_bytes("calldata_buy", 81)).otherwise(_addr(4))
     token = (
@@ -216,6 +221,7 @@ def punk_trades(
     prices: DataFrame,
     aggregators: DataFrame,
     config: ChainConfig = DEFAULT,
+    legacy: bool = False,
 ) -> DataFrame:
     """Punk-market sales, recovering the buyer and price the sale event leaves out.
 
@@ -224,6 +230,8 @@ def punk_trades(
     replaced by that buyer's latest bid on the punk at or before the sale (an
     as-of match: bids and sales are merged per (punk, bidder) and ordered by
     time, bids before sales, so the last bid seen is the one in force).
+    ``legacy=True`` reports the sender as buyer and the recipient as seller,
+    as the classic SQL formulation did.
     """
     sales = punk_events.where(F.col("event") == "bought")
     fallback = (
@@ -302,8 +310,8 @@ def punk_trades(
         F.col("evt_block_number").alias("block_number"),
         "dt",
         F.col("token_id").alias("nft_token_id"),
-        "buyer",
-        "seller",
+        F.col("seller" if legacy else "buyer").alias("buyer"),
+        F.col("buyer" if legacy else "seller").alias("seller"),
         "number_of_items",
         F.when(F.col("number_of_items") > 1, "Bundle Trade").otherwise("Single Item Trade").alias("trade_type"),
         eth.alias("eth_amount"),

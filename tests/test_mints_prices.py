@@ -109,3 +109,28 @@ def test_coverage_gaps_brute_force(spark):
     )
     assert got == want
     assert not math.isnan(got[0][2])
+
+
+def test_legacy_refunds_and_standard(spark):
+    minter, shop = addr(0xA), addr(0xC)
+    transfers = spark.createDataFrame([
+        (shop, tx(1), 1, 100, T0, T0.date(), ZERO, minter, "1"),
+        (shop, tx(1), 2, 100, T0, T0.date(), ZERO, minter, "2"),
+    ], ERC721_DDL)
+    txs = spark.createDataFrame([(tx(1), minter, shop, Decimal(ETH))], TX_DDL)
+    traces = spark.createDataFrame([
+        (tx(1), "0", "call", shop, minter, Decimal(ETH // 8), 1),
+        (tx(1), "1", "call", shop, minter, Decimal(3 * ETH // 8), 1),
+    ], TRACES_DDL)
+    p = spark.createDataFrame([], PRICES_DDL)
+    assert {r.eth_mint_price for r in mints.erc721_mints(transfers, txs, traces, p).collect()} == {0.25}
+    assert {r.eth_mint_price for r in mints.erc721_mints(transfers, txs, traces, p, legacy=True).collect()} == {0.75}
+    e1155 = spark.createDataFrame([(addr(5), tx(1), 1, 100, T0, T0.date(), minter, ZERO, minter, "1", "1")], ERC1155_DDL)
+    assert mints.erc1155_mints(e1155, txs, p, legacy=True).first().erc_standard == "erc_1155"
+
+
+def test_mismatched_rows_are_null_safe(spark):
+    from blockmart.operators.staging import mismatched_rows
+
+    df = spark.createDataFrame([(None, 1), (1, 1), (None, None), (2, 3)], "actual int, expected int")
+    assert sorted(mismatched_rows(df, "actual", "expected").collect(), key=str) == sorted([(None, 1), (2, 3)], key=str)

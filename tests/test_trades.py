@@ -163,3 +163,17 @@ def test_two_punk_sales_in_one_block_stay_two_rows(spark):
 
 def D(t):
     return t.date()
+
+
+def test_legacy_switches(spark):
+    contract_in_data = bytes(76) + bytes.fromhex("aa" * 20) + (5).to_bytes(32, "big")
+    calls = spark.createDataFrame([call(2, "96809f90", contract_in_data)], CALLS_DDL)
+    txs = spark.createDataFrame([], TX_DDL)
+    assert trades.exchange_matches(calls, txs).first().erc_standard == "erc1155"
+    assert trades.exchange_matches(calls, txs, legacy=True).first().erc_standard is None
+    a, b = addr(0xA), addr(0xB)
+    events = spark.createDataFrame([("bought", tx(20), 5, 100, T0, D(T0), "42", a, b, str(10**18))], PUNK_DDL)
+    aggs = spark.createDataFrame([], "contract_address string, name string")
+    fixed = trades.punk_trades(events, _empty(spark, ERC20_DDL), txs, _empty(spark, PRICES_DDL), aggs).first()
+    old = trades.punk_trades(events, _empty(spark, ERC20_DDL), txs, _empty(spark, PRICES_DDL), aggs, legacy=True).first()
+    assert (fixed.buyer, fixed.seller) == (b, a) and (old.buyer, old.seller) == (a, b)
