@@ -37,9 +37,24 @@ def _topic0() -> Column:
     return F.lower(F.get(F.col("topics"), 0))
 
 
-def _events(logs: DataFrame, condition: Column) -> DataFrame:
-    """Logs matching ``condition``, one row per log identity, hex fields lower-cased."""
-    return (
+def _events(logs: DataFrame, condition: Column, blocks: DataFrame | None) -> DataFrame:
+    """Logs matching ``condition``, one row per log identity, hex fields lower-cased, with block time.
+
+    With ``blocks=None`` the logs are already staged (:func:`stage_event_logs`):
+    distinct, lower-cased and carrying ``block_time``.
+    """
+    if blocks is None:
+        return logs.where(condition).select(
+            F.col("transaction_hash").alias("evt_tx_hash"),
+            F.col("log_index").alias("evt_index"),
+            F.col("block_number").alias("evt_block_number"),
+            F.col("address").alias("contract_address"),
+            "topics",
+            "data",
+            "dt",
+            F.col("block_time").alias("evt_block_time"),
+        )
+    distinct = (
         logs.where(condition)
         .select(
             F.lower("transaction_hash").alias("evt_tx_hash"),
@@ -52,59 +67,84 @@ def _events(logs: DataFrame, condition: Column) -> DataFrame:
         )
         .dropDuplicates(["evt_tx_hash", "evt_index"])
     )
+    return attach_block_time(distinct, blocks, "evt_block_number").withColumnRenamed("block_time", "evt_block_time")
 
 
-def _with_time(events: DataFrame, blocks: DataFrame) -> DataFrame:
-    return attach_block_time(events, blocks, "evt_block_number").withColumnRenamed("block_time", "evt_block_time")
+EVENT_TOPICS = (
+    TRANSFER_TOPIC,
+    TRANSFER_SINGLE_TOPIC,
+    PUNK_BOUGHT_TOPIC,
+    PUNK_BID_ENTERED_TOPIC,
+    PUNK_ASSIGN_TOPIC,
+)
 
 
-def decode_erc721_transfers(logs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """ERC-721 ``Transfer`` (four topics): sender, recipient and token ID."""
-    ev = _events(logs, (_topic0() == TRANSFER_TOPIC) & (F.size("topics") == 4))
-    ev = ev.select(
-        "*",
+def stage_event_logs(logs: DataFrame, blocks: DataFrame, topics: tuple[str, ...] = EVENT_TOPICS) -> DataFrame:
+    """The logs of the decoded events, staged once for every decoder.
+
+    Filters on topic 0 before the shuffle, keeps one row per log identity,
+    lower-cases hex fields and attaches the block time, so the decoders read
+    one small staged frame instead of each rescanning and re-shuffling logs.
+    """
+    ev = _events(logs, _topic0().isin(*topics), blocks)
+    return ev.select(
+        F.col("evt_tx_hash").alias("transaction_hash"),
+        F.col("evt_index").alias("log_index"),
+        F.col("evt_block_number").alias("block_number"),
+        F.col("contract_address").alias("address"),
+        "topics",
+        "data",
+        "dt",
+        F.col("evt_block_time").alias("block_time"),
+    )
+
+
+def decode_erc721_transfers(logs: DataFrame, blocks: DataFrame | None) -> DataFrame:
+    """ERC-721 ``Transfer`` (four topics): sender, recipient and token ID.
+
+    ``logs`` are landed logs with ``blocks``, or staged event logs with ``blocks=None``.
+    """
+    ev = _events(logs, (_topic0() == TRANSFER_TOPIC) & (F.size("topics") == 4), blocks)
+    return ev.select(
+        *ENVELOPE,
         topic_address("topics", 1).alias("from_address"),
         topic_address("topics", 2).alias("to_address"),
         topic_uint("topics", 3).alias("token_id"),
     )
-    return _with_time(ev, blocks).select(*ENVELOPE, "from_address", "to_address", "token_id")
 
 
-def decode_erc20_transfers(logs: DataFrame, blocks: DataFrame) -> DataFrame:
+def decode_erc20_transfers(logs: DataFrame, blocks: DataFrame | None) -> DataFrame:
     """ERC-20 style ``Transfer`` (three topics), the punk market's included: value as exact text."""
-    ev = _events(logs, (_topic0() == TRANSFER_TOPIC) & (F.size("topics") == 3))
-    ev = ev.select(
-        "*",
+    ev = _events(logs, (_topic0() == TRANSFER_TOPIC) & (F.size("topics") == 3), blocks)
+    return ev.select(
+        *ENVELOPE,
         topic_address("topics", 1).alias("from_address"),
         topic_address("topics", 2).alias("to_address"),
         uint256_word("data", 0).alias("value"),
     )
-    return _with_time(ev, blocks).select(*ENVELOPE, "from_address", "to_address", "value")
 
 
-def decode_erc1155_transfers(logs: DataFrame, blocks: DataFrame) -> DataFrame:
+def decode_erc1155_transfers(logs: DataFrame, blocks: DataFrame | None) -> DataFrame:
     """ERC-1155 ``TransferSingle``: operator, sender, recipient, token ID and amount."""
-    ev = _events(logs, (_topic0() == TRANSFER_SINGLE_TOPIC) & (F.size("topics") == 4))
-    ev = ev.select(
-        "*",
+    ev = _events(logs, (_topic0() == TRANSFER_SINGLE_TOPIC) & (F.size("topics") == 4), blocks)
+    return ev.select(
+        *ENVELOPE,
         topic_address("topics", 1).alias("operator"),
         topic_address("topics", 2).alias("from_address"),
         topic_address("topics", 3).alias("to_address"),
         uint256_word("data", 0).alias("token_id"),
         uint256_word("data", 1).alias("value"),
     )
-    return _with_time(ev, blocks).select(
-        *ENVELOPE, "operator", "from_address", "to_address", "token_id", "value"
-    )
 
 
-def decode_punk_events(logs: DataFrame, blocks: DataFrame, config: ChainConfig = DEFAULT) -> DataFrame:
+def decode_punk_events(logs: DataFrame, blocks: DataFrame | None, config: ChainConfig = DEFAULT) -> DataFrame:
     """Punk-market ``PunkBought`` ('bought'), ``PunkBidEntered`` ('bid') and ``Assign`` ('assign')."""
     t0 = _topic0()
     ev = _events(
         logs,
         (F.lower("address") == config.punk_market)
         & t0.isin(PUNK_BOUGHT_TOPIC, PUNK_BID_ENTERED_TOPIC, PUNK_ASSIGN_TOPIC),
+        blocks,
     )
     topic = F.get(F.col("topics"), 0)
     kind = (
@@ -124,7 +164,7 @@ def decode_punk_events(logs: DataFrame, blocks: DataFrame, config: ChainConfig =
         .alias("to_address"),
         F.when(~is_assign, data_value).alias("value"),
     )
-    return _with_time(ev, blocks).select(
+    return ev.select(
         "event",
         "evt_tx_hash",
         "evt_index",
@@ -140,7 +180,19 @@ def decode_punk_events(logs: DataFrame, blocks: DataFrame, config: ChainConfig =
 
 def token_transfers(logs: DataFrame) -> DataFrame:
     """All ``Transfer`` logs as token transfers: fungible values (3 topics) or token IDs (4 topics)."""
-    ev = _events(logs, (_topic0() == TRANSFER_TOPIC) & F.size("topics").isin(3, 4))
+    ev = (
+        logs.where((_topic0() == TRANSFER_TOPIC) & F.size("topics").isin(3, 4))
+        .select(
+            F.lower("transaction_hash").alias("evt_tx_hash"),
+            F.col("log_index").alias("evt_index"),
+            F.col("block_number").alias("evt_block_number"),
+            F.lower("address").alias("contract_address"),
+            F.transform("topics", lambda t: F.lower(t)).alias("topics"),
+            F.lower("data").alias("data"),
+            "dt",
+        )
+        .dropDuplicates(["evt_tx_hash", "evt_index"])
+    )
     value = F.when(F.size("topics") == 3, uint256_word("data", 0)).otherwise(topic_uint("topics", 3))
     return ev.select(
         F.col("contract_address").alias("token_address"),

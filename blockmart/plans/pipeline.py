@@ -74,21 +74,26 @@ class ChainData:
         return staging.aggregator_names(self.raw.aggregator_contracts)
 
     # --- decoded events ---------------------------------------------------------
+    @cached_property
+    def event_logs(self) -> DataFrame:
+        """Logs of the decoded events, staged once (distinct, lower-cased, with block time)."""
+        return self._shared(decode.stage_event_logs(self.raw.chain_logs, self.raw.chain_blocks))
+
     @cached_property
     def erc721(self) -> DataFrame:
-        return self._shared(decode.decode_erc721_transfers(self.raw.chain_logs, self.raw.chain_blocks))
+        return self._shared(decode.decode_erc721_transfers(self.event_logs, None))
 
     @cached_property
     def erc1155(self) -> DataFrame:
-        return decode.decode_erc1155_transfers(self.raw.chain_logs, self.raw.chain_blocks)
+        return decode.decode_erc1155_transfers(self.event_logs, None)
 
     @cached_property
     def erc20(self) -> DataFrame:
-        return decode.decode_erc20_transfers(self.raw.chain_logs, self.raw.chain_blocks)
+        return decode.decode_erc20_transfers(self.event_logs, None)
 
     @cached_property
     def punk_events(self) -> DataFrame:
-        return decode.decode_punk_events(self.raw.chain_logs, self.raw.chain_blocks, self.config)
+        return decode.decode_punk_events(self.event_logs, None, self.config)
 
     # --- prices -----------------------------------------------------------------
     @cached_property
@@ -106,7 +111,7 @@ class ChainData:
 
         from blockmart.functions.timeutil import minute_floor
 
-        calls = trades.decode_match_calls(self.raw.match_calls, self.config)
+        calls = self.match_calls
         weth = F.lit(self.config.weth)
         mint_times = (
             self.erc721.where(F.col("from_address") == self.config.zero).select("evt_block_time")
@@ -129,9 +134,16 @@ class ChainData:
         return self._shared(prices.minute_prices_at(self.raw.price_ticks, self.registry, self.price_keys))
 
     # --- trades and mints -------------------------------------------------------
+    @cached_property
+    def match_calls(self) -> DataFrame:
+        """Valid, de-duplicated order-match calls decoded into sales (read by pricing and trades)."""
+        return self._shared(trades.decode_match_calls(self.raw.match_calls, self.config))
+
     @cached_property
     def exchange_matches(self) -> DataFrame:
-        return trades.exchange_matches(self.raw.match_calls, self.raw.chain_transactions, self.config)
+        return self.match_calls.drop("call_trace_address").join(
+            trades.transaction_parties(self.raw.chain_transactions), "tx_hash", "left"
+        )
 
     @cached_property
     def exchange_trades(self) -> DataFrame:
