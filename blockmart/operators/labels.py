@@ -91,15 +91,22 @@ def _acquisitions(trades: DataFrame, erc721: DataFrame, zero: str) -> DataFrame:
 
 
 def smart_holders(
-    trades: DataFrame, erc721: DataFrame, contracts: DataFrame, zero: str, k: int = 100
+    trades: DataFrame,
+    erc721: DataFrame,
+    contracts: DataFrame,
+    zero: str,
+    k: int = 100,
+    floors: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` wallets with the largest unrealised gain at the floor on the tokens they hold.
 
     The holder of a token is its latest acquirer, by purchase or ERC-721 mint
     (cost 0); at equal times a purchase beats a mint.  A collection's floor is
     its daily floor on its latest trading day (null when that day had no
-    priced trade); never-traded collections add nothing.
+    priced trade); never-traded collections add nothing.  ``floors`` may pass
+    precomputed :func:`~blockmart.operators.market.daily_floor_prices`.
     """
+    floors = daily_floor_prices(trades) if floors is None else floors
     held = latest_by(
         _acquisitions(trades, erc721, zero),
         ["nft_contract_address", "nft_token_id"],
@@ -107,14 +114,14 @@ def smart_holders(
         ["holder", "cost"],
     )
     last_day = trades.groupBy("nft_contract_address").agg(F.max(utc_day("block_time")).alias("day"))
-    floors = last_day.join(
-        daily_floor_prices(trades).select("nft_contract_address", "day", "floor_eth"),
+    last_floor = last_day.join(
+        floors.select("nft_contract_address", "day", "floor_eth"),
         ["nft_contract_address", "day"],
         "left",
     ).select("nft_contract_address", "floor_eth")
     gains = (
         held.where(F.col("holder").isNotNull())
-        .join(floors, "nft_contract_address", "left")
+        .join(last_floor, "nft_contract_address", "left")
         .groupBy(F.col("holder").alias("address"))
         .agg(F.sum(F.col("floor_eth") - F.col("cost")).alias("gain"))
     )
@@ -128,6 +135,7 @@ def smart_sweepers(
     buy_days: int = 33,
     sell_days: int = 30,
     min_buys: int = 5,
+    floors: DataFrame | None = None,
 ) -> DataFrame:
     """Wallets that bought ``min_buys`` or more items at or under the floor on one day, then resold at a profit.
 
@@ -139,7 +147,9 @@ def smart_sweepers(
     buy_start = date_lit(days_before(as_of, buy_days))
     sell_start = date_lit(days_before(as_of, sell_days))
     buys = trades.where((F.col("dt") >= buy_start) & F.col("buyer").isNotNull())
-    floors = daily_floor_prices(trades).select("nft_contract_address", "day", "floor_eth")
+    floors = (daily_floor_prices(trades) if floors is None else floors).select(
+        "nft_contract_address", "day", "floor_eth"
+    )
     at_floor = (
         buys.withColumn("day", utc_day("block_time"))
         .join(floors, ["nft_contract_address", "day"])

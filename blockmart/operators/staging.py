@@ -9,6 +9,7 @@ apart from case and load time, so keeping any one copy is deterministic.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -242,6 +243,20 @@ def source_freshness(
     )
 
 
+def warn_if_stale(freshness: DataFrame, fail: bool = False) -> list[str]:
+    """Warn (or raise with ``fail=True``) naming every source that is not fresh; returns their names.
+
+    ``freshness`` is a :func:`source_freshness` result: one small row per source.
+    """
+    stale = [r["source"] for r in freshness.where(~F.col("fresh")).select("source").collect()]
+    if stale:
+        message = "stale sources: " + ", ".join(sorted(stale))
+        if fail:
+            raise RuntimeError(message)
+        warnings.warn(message, stacklevel=2)
+    return stale
+
+
 def late_arrivals(sources: dict[str, tuple[DataFrame, list[str]]], late_after_days: int = 1) -> DataFrame:
     """Per source and day: distinct rows, distinct late rows and the greatest delay in hours.
 

@@ -119,10 +119,11 @@ def nft_collections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Latest load time and age per landed source; warns when a source is stale."""
     raw = chain_data(spark, root).raw
-    return staging.source_freshness(
-        {"chain_transactions": raw.chain_transactions, "chain_logs": raw.chain_logs}
-    )
+    report = staging.source_freshness({"chain_transactions": raw.chain_transactions, "chain_logs": raw.chain_logs})
+    staging.warn_if_stale(report)
+    return report
 
 
 LATE_SOURCES = {
@@ -247,7 +248,7 @@ def nft_mints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_floor_prices(spark: SparkSession, root: str) -> DataFrame:
-    return market.daily_floor_prices(chain_data(spark, root).nft_trades)
+    return chain_data(spark, root).daily_floors
 
 
 def approx_daily_floor(spark: SparkSession, root: str) -> DataFrame:

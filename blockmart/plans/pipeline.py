@@ -192,6 +192,10 @@ class ChainData:
         )
 
     # --- market and labels ------------------------------------------------------
+    @cached_property
+    def daily_floors(self) -> DataFrame:
+        return self._shared(market.daily_floor_prices(self.nft_trades))
+
     @cached_property
     def latest_holdings(self) -> DataFrame:
         return market.latest_holdings(self.nft_trades)
@@ -210,11 +214,13 @@ class ChainData:
 
     @cached_property
     def smart_holders(self) -> DataFrame:
-        return labels.smart_holders(self.nft_trades, self.erc721, self.contracts, self.config.zero)
+        return labels.smart_holders(
+            self.nft_trades, self.erc721, self.contracts, self.config.zero, floors=self.daily_floors
+        )
 
     @cached_property
     def smart_sweepers(self) -> DataFrame:
-        return labels.smart_sweepers(self.nft_trades, self.as_of)
+        return labels.smart_sweepers(self.nft_trades, self.as_of, floors=self.daily_floors)
 
     @cached_property
     def smart_minters(self) -> DataFrame:
@@ -226,14 +232,14 @@ class ChainData:
 
     @cached_property
     def wallet_labels(self) -> DataFrame:
-        return labels.wallet_labels(
+        return self._shared(labels.wallet_labels(
             self.nft_whales,
             self.smart_traders,
             self.smart_holders,
             self.smart_sweepers,
             self.smart_minters,
             self.breakout_minters,
-        )
+        ))
 
     # --- the trait-file collection ---------------------------------------------
     @cached_property

@@ -134,3 +134,24 @@ def test_mismatched_rows_are_null_safe(spark):
 
     df = spark.createDataFrame([(None, 1), (1, 1), (None, None), (2, 3)], "actual int, expected int")
     assert sorted(mismatched_rows(df, "actual", "expected").collect(), key=str) == sorted([(None, 1), (2, 3)], key=str)
+
+
+def test_freshness_flags_and_warns(spark):
+    import warnings
+
+    import pytest
+
+    from blockmart.operators.staging import source_freshness, warn_if_stale
+
+    fresh = spark.createDataFrame([(dt.datetime(2024, 4, 10, 12, tzinfo=dt.timezone.utc),)], "loaded_at timestamp")
+    old = spark.createDataFrame([(dt.datetime(2024, 4, 8, tzinfo=dt.timezone.utc),)], "loaded_at timestamp")
+    empty = spark.createDataFrame([], "loaded_at timestamp")
+    report = source_freshness({"a": fresh, "b": old, "c": empty}, as_of="2024-04-11 00:00:00", max_age_hours=24)
+    got = {r.source: (r.age_hours, r.fresh) for r in report.collect()}
+    assert got == {"a": (12.0, True), "b": (72.0, False), "c": (None, False)}
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        assert sorted(warn_if_stale(report)) == ["b", "c"]
+    assert caught
+    with pytest.raises(RuntimeError):
+        warn_if_stale(report, fail=True)
