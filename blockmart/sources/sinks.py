@@ -113,8 +113,10 @@ class DayPartitionedTable:
         rows = df.where(part.isin(days)).select(*self.columns())
         present = {r[0] for r in rows.select(part).distinct().collect()}
         if present:
+            # cluster rows by day so each day is written by few tasks; adaptive
+            # execution splits a day that is too large for one task
             with _dynamic_overwrite(self.spark):
-                rows.write.insertInto(self.name, overwrite=True)
+                rows.hint("rebalance", self.partition_col).write.insertInto(self.name, overwrite=True)
         empty = [d for d in days if d not in present]
         if empty:
             data_cols = [c for c in self.columns() if c != self.partition_col]
