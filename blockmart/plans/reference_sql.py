@@ -462,7 +462,198 @@ WALLET_LABELS_SQL = _with(
 UNION ALL SELECT * FROM sweeper_labels UNION ALL SELECT * FROM minter_labels UNION ALL SELECT * FROM breakout_minter_labels""",
 )
 
+LAND_CTES = f"""{LABEL_CTES},
+lands_typed AS (
+  SELECT l.token_id, l.image, l.category, l.sediment, l.environment, l.artifact, l.eastern, l.southern, l.western,
+         l.northern, k.token_id AS koda_id, k.image AS koda_image, k.head AS koda_head, k.eyes AS koda_eyes,
+         k.core AS koda_core, k.clothing AS koda_clothing, k.weapon AS koda_weapon,
+         CAST(trunc(TRY_CAST(trim(l.environment_tier) AS DOUBLE)) AS INTEGER) AS environment_tier,
+         CAST(trunc(TRY_CAST(trim(l.sediment_tier) AS DOUBLE)) AS INTEGER) AS sediment_tier,
+         CAST(trunc(TRY_CAST(trim(l.eastern_tier) AS DOUBLE)) AS INTEGER) AS eastern_tier,
+         CAST(trunc(TRY_CAST(trim(l.southern_tier) AS DOUBLE)) AS INTEGER) AS southern_tier,
+         CAST(trunc(TRY_CAST(trim(l.western_tier) AS DOUBLE)) AS INTEGER) AS western_tier,
+         CAST(trunc(TRY_CAST(trim(l.northern_tier) AS DOUBLE)) AS INTEGER) AS northern_tier,
+         CAST(trunc(TRY_CAST(trim(l.plot) AS DOUBLE)) AS INTEGER) AS plot,
+         l.artifact IS NOT NULL AS has_artifact, l.koda IS NOT NULL AS has_koda,
+         coalesce(TRY_CAST(trim(k.token_id) AS DOUBLE) BETWEEN 9901 AND 9999, false) AS koda_is_mega,
+         k.clothing IS NOT NULL AS koda_has_clothing, k.weapon IS NOT NULL AS koda_has_weapon
+  FROM land_traits l LEFT JOIN koda_traits k ON k.token_id = l.koda),
+traits AS (
+  SELECT DISTINCT token_id, trait_type, trait FROM (
+    UNPIVOT (SELECT token_id, category, artifact, sediment, environment, eastern, southern, western, northern,
+                    koda_core, koda_head, koda_eyes, koda_clothing, koda_weapon FROM lands_typed)
+    ON category, artifact, sediment, environment, eastern, southern, western, northern,
+       koda_core, koda_head, koda_eyes, koda_clothing, koda_weapon
+    INTO NAME trait_type VALUE trait)
+  WHERE trait IS NOT NULL),
+rarity AS (
+  SELECT t.token_id, sum(ln(v.n * 1.0 / ty.n)) AS rarity_score
+  FROM traits t
+  JOIN (SELECT trait_type, trait, count(DISTINCT token_id) AS n FROM traits GROUP BY ALL) v USING (trait_type, trait)
+  JOIN (SELECT trait_type, count(DISTINCT token_id) AS n FROM traits GROUP BY ALL) ty USING (trait_type)
+  GROUP BY t.token_id),
+land_trades AS (
+  SELECT nft_token_id AS token_id, buyer, seller, dt, eth_amount, usd_amount FROM nft_trades
+  WHERE nft_contract_address = '{LAND}' AND nft_token_id IS NOT NULL)"""
+
+LAND_ATTRIBUTES_SQL = _with(LAND_CTES, "SELECT * FROM lands_typed")
+TOKEN_TRAITS_SQL = _with(LAND_CTES, "SELECT * FROM traits")
+RARITY_SCORES_SQL = _with(LAND_CTES, "SELECT * FROM rarity")
+LAND_SUMMARY_SQL = _with(
+    LAND_CTES,
+    """SELECT round(avg(m), 2) AS all_avg_eth_amount, round(avg(m) FILTER (WHERE has_koda), 2) AS koda_avg_eth_amount,
+       round(avg(m) FILTER (WHERE NOT has_koda), 2) AS without_koda_avg_eth_amount,
+       count(DISTINCT token_id) AS all_item, count(DISTINCT token_id) FILTER (WHERE has_koda) AS koda_item,
+       count(DISTINCT token_id) FILTER (WHERE NOT has_koda) AS without_koda_item
+FROM (SELECT a.token_id, a.has_koda, t.m FROM lands_typed a
+      LEFT JOIN (SELECT token_id, avg(eth_amount) AS m FROM land_trades GROUP BY ALL) t USING (token_id))""",
+)
+LAND_FLOWS_SQL = _with(
+    LAND_CTES,
+    """SELECT t.dt,
+       coalesce(sum(t.usd_amount), 0) AS all_inflow_volume, coalesce(-sum(t.usd_amount), 0) AS all_outflow_volume,
+       coalesce(sum(t.usd_amount) FILTER (WHERE t.buyer IN (SELECT address FROM holder_labels)), 0) AS smart_trader_inflow_volume,
+       coalesce(-sum(t.usd_amount) FILTER (WHERE t.seller IN (SELECT address FROM holder_labels)), 0) AS smart_trader_outflow_volume,
+       coalesce(sum(t.usd_amount) FILTER (WHERE t.buyer IN (SELECT address FROM whale_labels)), 0) AS whale_inflow_volume,
+       coalesce(-sum(t.usd_amount) FILTER (WHERE t.seller IN (SELECT address FROM whale_labels)), 0) AS whale_outflow_volume
+FROM nft_trades t WHERE t.nft_contract_address = '{LAND}' AND t.dt >= DATE '2024-03-11' GROUP BY t.dt""".replace(
+        "{LAND}", LAND
+    ),
+)
+LAND_TOKEN_STATS_SQL = _with(
+    LAND_CTES,
+    f"""SELECT h.nft_token_id, h.eth_amount AS latest_eth_amount, r.rarity_score, a.token_id, a.category, a.sediment,
+       a.environment, a.artifact, a.koda_id, a.has_koda, a.koda_is_mega, a.plot
+FROM holdings h LEFT JOIN rarity r ON r.token_id = h.nft_token_id LEFT JOIN lands_typed a ON a.token_id = h.nft_token_id
+WHERE h.nft_contract_address = '{LAND}'""",
+)
+LAND_TRAIT_STATS_SQL = _with(
+    LAND_CTES,
+    """SELECT tt.trait, tt.trait_type, tt.total, coalesce(b.buyer_7d, 0) AS buyer_7d,
+       coalesce(b.whale_buyer_7d, 0) AS whale_buyer_7d, a.avg_eth, f.floor_price_eth
+FROM (SELECT trait_type, trait, count(DISTINCT token_id) AS total FROM traits GROUP BY ALL) tt
+LEFT JOIN (SELECT x.trait_type, x.trait, count(DISTINCT l.buyer) AS buyer_7d,
+                  count(DISTINCT l.buyer) FILTER (WHERE l.buyer IN (SELECT address FROM whale_labels)) AS whale_buyer_7d
+           FROM land_trades l JOIN traits x USING (token_id) WHERE l.dt >= DATE '2024-04-03' GROUP BY ALL) b
+  USING (trait_type, trait)
+LEFT JOIN (SELECT x.trait_type, x.trait, avg(m.m) AS avg_eth
+           FROM (SELECT token_id, avg(eth_amount) AS m FROM land_trades GROUP BY ALL) m JOIN traits x USING (token_id)
+           GROUP BY ALL) a USING (trait_type, trait)
+LEFT JOIN (SELECT x.trait_type, x.trait, quantile_cont(l.eth_amount, 0.05) AS floor_price_eth
+           FROM land_trades l JOIN traits x USING (token_id) WHERE l.dt = DATE '2024-04-08' AND l.eth_amount IS NOT NULL
+           GROUP BY ALL) f USING (trait_type, trait)""",
+)
+TRAIT_FLOOR_BY_DAY_SQL = _with(
+    LAND_CTES,
+    """SELECT x.trait_type, x.trait, l.dt AS day, quantile_cont(l.eth_amount, 0.05) AS floor_eth, count(*) AS trade_count
+FROM land_trades l JOIN traits x USING (token_id) WHERE l.eth_amount IS NOT NULL GROUP BY ALL""",
+)
+WALLET_ACTIVITY_SQL = _with(
+    ALL_CTES,
+    """SELECT address, count(*) FILTER (WHERE kind = 'buy') AS buys, count(*) FILTER (WHERE kind = 'sell') AS sells,
+       count(*) FILTER (WHERE kind = 'mint') AS mints, min(t) AS first_seen, max(t) AS last_seen
+FROM (SELECT buyer AS address, 'buy' AS kind, block_time AS t FROM nft_trades
+      UNION ALL SELECT seller, 'sell', block_time FROM nft_trades
+      UNION ALL SELECT minter, 'mint', evt_block_time FROM nft_mints) e
+WHERE address IS NOT NULL GROUP BY address""",
+)
+COLLECTION_TOP_BUYERS_SQL = _with(
+    ALL_CTES,
+    """SELECT nft_contract_address, CAST(rank AS INTEGER) AS rank, buyer, spent_eth, buys FROM (
+  SELECT nft_contract_address, buyer, sum(eth_amount) AS spent_eth, count(*) AS buys,
+         row_number() OVER (PARTITION BY nft_contract_address ORDER BY sum(eth_amount) DESC, buyer) AS rank
+  FROM nft_trades WHERE eth_amount IS NOT NULL GROUP BY nft_contract_address, buyer)
+WHERE rank <= 10""",
+)
+COLLECTION_MINT_STATS_SQL = _with(
+    ALL_CTES,
+    """SELECT nft_contract_address, dt, count(*) AS mints, CAST(sum(quantity) AS DECIMAL(38,0)) AS quantity,
+       count(DISTINCT minter) AS minters, sum(eth_mint_price) AS eth_spent,
+       count(*) FILTER (WHERE eth_mint_price = 0) AS free_mints
+FROM nft_mints GROUP BY ALL""",
+)
+CURRENCY_MIX_DAILY_SQL = _with(
+    ALL_CTES,
+    """SELECT dt, original_currency_contract, count(*) AS trades, sum(currency_amount) AS amount,
+       sum(usd_amount) AS volume_usd, sum(eth_amount) AS volume_eth
+FROM nft_trades GROUP BY ALL""",
+)
+AGGREGATOR_SHARE_DAILY_SQL = _with(
+    ALL_CTES,
+    """SELECT dt, aggregator, trades, volume_usd, trades * 1.0 / sum(trades) OVER (PARTITION BY dt) AS share FROM (
+  SELECT e.dt, coalesce(n.name, 'none') AS aggregator, count(*) AS trades, sum(e.usd_amount) AS volume_usd
+  FROM exchange e LEFT JOIN named n ON n.a = e.tx_to GROUP BY ALL)""",
+)
+ERC20_DAILY_VOLUMES_SQL = _with(
+    ",\n".join([BLOCKS, ERC20]),
+    """SELECT e.contract_address, e.dt, count(*) AS transfers, count(DISTINCT e.from_address) AS senders,
+       sum(CAST(e.value AS DOUBLE) / pow(10, d.decimals)) AS amount
+FROM erc20 e LEFT JOIN (""" + TOKEN_DIMENSION_SQL + """) d USING (contract_address)
+GROUP BY ALL""",
+)
+HOLDING_PERIODS_SQL = _with(
+    ALL_CTES,
+    """SELECT s.tx_hash AS sale_tx_hash, s.nft_contract_address, s.nft_token_id, s.seller, p.block_time AS bought_at,
+       s.block_time AS sold_at, (epoch(s.block_time) - epoch(p.block_time)) / 86400.0 AS held_days,
+       s.eth_amount - p.eth_amount AS gain_eth
+FROM nft_trades s
+JOIN LATERAL (SELECT * FROM nft_trades p WHERE p.nft_contract_address = s.nft_contract_address
+              AND p.nft_token_id = s.nft_token_id AND p.buyer = s.seller AND p.block_time < s.block_time
+              ORDER BY p.block_time DESC, p.tx_hash DESC LIMIT 1) p ON true
+WHERE s.nft_token_id IS NOT NULL""",
+)
+ROUND_TRIP_TRADES_SQL = _with(
+    ALL_CTES,
+    """SELECT f.tx_hash AS first_tx_hash, b.tx_hash AS back_tx_hash, f.nft_contract_address, f.nft_token_id,
+       f.seller AS wallet_a, f.buyer AS wallet_b, f.eth_amount AS first_eth, b.eth_amount AS back_eth
+FROM nft_trades f JOIN nft_trades b
+  ON b.nft_contract_address = f.nft_contract_address AND b.nft_token_id = f.nft_token_id
+ AND b.seller = f.buyer AND b.buyer = f.seller AND b.block_time > f.block_time
+ AND b.block_time <= f.block_time + INTERVAL 7 DAY
+WHERE f.nft_token_id IS NOT NULL AND f.buyer <> f.seller""",
+)
+METADATA_TRAIT_RARITY_SQL = _with(
+    "latest AS (" + LATEST_TOKEN_METADATA_SQL + """),
+mtraits AS (
+  SELECT DISTINCT contract_address, token_id, json_extract_string(j, 'trait_type') AS trait_type,
+         json_extract_string(j, 'value') AS value
+  FROM (SELECT contract_address, token_id, unnest(from_json(attributes, '["json"]')) AS j
+        FROM latest WHERE json_valid(attributes) AND json_type(attributes) = 'ARRAY')
+  WHERE json_type(json_extract(j, 'trait_type')) = 'VARCHAR'
+    AND json_extract(j, 'value') IS NOT NULL AND json_type(json_extract(j, 'value')) <> 'NULL')""",
+    """SELECT t.contract_address, t.token_id, count(*) AS traits, sum(ln(v.n * 1.0 / ty.n)) AS rarity_score
+FROM mtraits t
+JOIN (SELECT contract_address, trait_type, value, count(DISTINCT token_id) AS n FROM mtraits GROUP BY ALL) v
+  USING (contract_address, trait_type, value)
+JOIN (SELECT contract_address, trait_type, count(DISTINCT token_id) AS n FROM mtraits GROUP BY ALL) ty
+  USING (contract_address, trait_type)
+GROUP BY t.contract_address, t.token_id""",
+)
+NFT_COLLECTIONS_SQL = "SELECT contract_address, name, symbol, standard FROM (" + TOKEN_DIMENSION_SQL + ") WHERE standard IN ('erc721', 'erc1155')"
+NFT_TOKEN_METADATA_SQL = """SELECT lower(token_address) AS contract_address, token_id, amount, token_hash, block_number_minted,
+       contract_type, name, symbol, token_uri, attributes, synced_at FROM token_metadata"""
+
+
 REFERENCE_SQL = {
+    "land_attributes": LAND_ATTRIBUTES_SQL,
+    "token_traits": TOKEN_TRAITS_SQL,
+    "rarity_scores": RARITY_SCORES_SQL,
+    "land_summary": LAND_SUMMARY_SQL,
+    "land_flows": LAND_FLOWS_SQL,
+    "land_token_stats": LAND_TOKEN_STATS_SQL,
+    "land_trait_stats": LAND_TRAIT_STATS_SQL,
+    "trait_floor_by_day": TRAIT_FLOOR_BY_DAY_SQL,
+    "wallet_activity": WALLET_ACTIVITY_SQL,
+    "collection_top_buyers": COLLECTION_TOP_BUYERS_SQL,
+    "collection_mint_stats": COLLECTION_MINT_STATS_SQL,
+    "currency_mix_daily": CURRENCY_MIX_DAILY_SQL,
+    "aggregator_share_daily": AGGREGATOR_SHARE_DAILY_SQL,
+    "erc20_daily_volumes": ERC20_DAILY_VOLUMES_SQL,
+    "holding_periods": HOLDING_PERIODS_SQL,
+    "round_trip_trades": ROUND_TRIP_TRADES_SQL,
+    "metadata_trait_rarity": METADATA_TRAIT_RARITY_SQL,
+    "nft_collections": NFT_COLLECTIONS_SQL,
+    "nft_token_metadata": NFT_TOKEN_METADATA_SQL,
     "smart_holders": SMART_HOLDERS_SQL,
     "smart_sweepers": SMART_SWEEPERS_SQL,
     "breakout_collections": BREAKOUT_COLLECTIONS_SQL,

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         return (v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v).isoformat()
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
         return str(v.normalize()) if v == v.to_integral_value() else str(v)
     if isinstance(v, (list, tuple)):
@@ -39,7 +39,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
+    return tuple((x is None, "" if x is None else (f"{x:.6g}" if isinstance(x, float) else str(x))) for x in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -50,4 +56,5 @@ def test_job_matches_reference_sql(spark, root, duck, name):
     rel = duck.sql(REFERENCE_SQL[name])
     want = sorted((tuple(_norm(v) for v in r) for r in rel.select(*cols).fetchall()), key=_key)
     assert len(got) == len(want), f"{name}: {len(got)} rows against {len(want)}"
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_same(x, y) for x, y in zip(g, w))]
+    assert not bad, f"{name}: {len(bad)} rows differ, first {bad[0]}"
