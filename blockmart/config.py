@@ -26,6 +26,16 @@ SELECTOR_TRANSFER_FROM = "23b872dd"
 SELECTOR_ERC1155_TRANSFER = "f242432a"
 SELECTOR_BUNDLE = "68f0bcaa"
 
+# Function selectors (first 4 bytes of keccak-256 of the signature) whose presence in deployed
+# bytecode marks a token interface: ERC-20 totalSupply, balanceOf, transfer, transferFrom,
+# approve, allowance; ERC-721 balanceOf, ownerOf, safeTransferFrom(address,address,uint256),
+# transferFrom, approve, setApprovalForAll, getApproved, isApprovedForAll; ERC-1155
+# safeTransferFrom(address,address,uint256,uint256,bytes), safeBatchTransferFrom, balanceOf(address,uint256),
+# balanceOfBatch, setApprovalForAll, isApprovedForAll.
+ERC20_SELECTORS = ("18160ddd", "70a08231", "a9059cbb", "23b872dd", "095ea7b3", "dd62ed3e")
+ERC721_SELECTORS = ("70a08231", "6352211e", "42842e0e", "23b872dd", "095ea7b3", "a22cb465", "081812fc", "e985e9c5")
+ERC1155_SELECTORS = ("f242432a", "2eb2c2d6", "00fdd58e", "4e1273f4", "a22cb465", "e985e9c5")
+
 # The thirteen LAND trait columns that rarity and trait statistics unpivot.
 LAND_TRAIT_COLUMNS = (
     "category",

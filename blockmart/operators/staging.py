@@ -299,3 +299,35 @@ def late_flags(df: DataFrame, keys: list[str], late_after_days: int = 1) -> Data
 def mismatched_rows(df: DataFrame, actual: str, expected: str) -> DataFrame:
     """Rows where two columns differ, comparing nulls as values (a null on one side is a mismatch)."""
     return df.where(~F.col(actual).eqNullSafe(F.col(expected)))
+
+
+def contract_interfaces(traces: DataFrame) -> DataFrame:
+    """Created contracts with token-interface flags read from their deployed bytecode.
+
+    A contract implements an interface when every function selector of that
+    interface occurs in its bytecode (the ``output`` of its creation trace).
+    """
+    from blockmart.config import ERC20_SELECTORS, ERC721_SELECTORS, ERC1155_SELECTORS
+
+    code = F.lower(F.col("code"))
+
+    def has_all(selectors: tuple[str, ...]):
+        cond = F.lit(True)
+        for sel in selectors:
+            cond = cond & (F.instr(code, sel) > 0)
+        return F.coalesce(cond, F.lit(False))
+
+    created = (
+        traces.where((F.col("trace_type") == "create") & (F.col("status") == 1))
+        .groupBy(F.lower("to_address").alias("address"))
+        .agg(F.min(F.struct("block_number", F.lower("transaction_hash").alias("tx"), F.col("output").alias("code"))).alias("c"))
+        .where(F.col("address").isNotNull())
+        .select("address", F.col("c.block_number").alias("block_number"), F.col("c.code").alias("code"))
+    )
+    return created.select(
+        "address",
+        "block_number",
+        has_all(ERC20_SELECTORS).alias("is_erc20"),
+        has_all(ERC721_SELECTORS).alias("is_erc721"),
+        has_all(ERC1155_SELECTORS).alias("is_erc1155"),
+    )

@@ -110,6 +110,11 @@ def created_contracts(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).contracts
 
 
+def contract_interfaces(spark: SparkSession, root: str) -> DataFrame:
+    """Created contracts flagged as ERC-20, ERC-721 or ERC-1155 from their bytecode."""
+    return staging.contract_interfaces(chain_data(spark, root).raw.chain_traces)
+
+
 def token_dimension(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).token_dim
 

@@ -155,3 +155,21 @@ def test_freshness_flags_and_warns(spark):
     assert caught
     with pytest.raises(RuntimeError):
         warn_if_stale(report, fail=True)
+
+
+def test_contract_interfaces_from_bytecode(spark):
+    from blockmart.config import ERC20_SELECTORS, ERC721_SELECTORS
+    from blockmart.operators.staging import contract_interfaces
+
+    # made-up bytecode: a prefix, then the selectors an interface needs
+    erc20_code = "0x6080" + "".join("63" + s for s in ERC20_SELECTORS)
+    erc721_code = "0x6080" + "".join("63" + s.upper() for s in ERC721_SELECTORS)
+    ddl = "transaction_hash string, trace_type string, status int, to_address string, block_number bigint, output string"
+    traces = spark.createDataFrame([
+        (tx(1), "create", 1, addr(1).upper().replace("0X", "0x"), 5, erc20_code),
+        (tx(2), "create", 1, addr(2), 6, erc721_code),
+        (tx(3), "create", 0, addr(3), 7, erc20_code),
+        (tx(4), "create", 1, addr(4), 8, None),
+    ], ddl)
+    got = {r.address: (r.is_erc20, r.is_erc721, r.is_erc1155) for r in contract_interfaces(traces).collect()}
+    assert got == {addr(1): (True, False, False), addr(2): (False, True, False), addr(4): (False, False, False)}
