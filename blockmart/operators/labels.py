@@ -46,7 +46,11 @@ def nft_whales(holdings: DataFrame, contracts: DataFrame, min_usd: float = 1_000
 
 
 def net_cash_flows(trades: DataFrame) -> DataFrame:
-    """``address, net``: ETH received selling minus ETH paid buying, over all trades."""
+    """``address, net``: ETH received selling minus ETH paid buying, over all trades.
+
+    Unpriced trades add nothing; a wallet whose trades are all unpriced has a
+    null net and ranks after every priced wallet.
+    """
     legs = trades.select(
         F.inline(
             F.array(
@@ -55,11 +59,7 @@ def net_cash_flows(trades: DataFrame) -> DataFrame:
             )
         )
     )
-    return (
-        legs.where(F.col("address").isNotNull())
-        .groupBy("address")
-        .agg(F.coalesce(F.sum("flow"), F.lit(0.0)).alias("net"))
-    )
+    return legs.where(F.col("address").isNotNull()).groupBy("address").agg(F.sum("flow").alias("net"))
 
 
 def smart_traders(trades: DataFrame, contracts: DataFrame, k: int = 100) -> DataFrame:

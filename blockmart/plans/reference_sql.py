@@ -293,7 +293,7 @@ GROUP BY holder HAVING sum(usd_amount) > 1000000""",
 SMART_TRADERS_SQL = _with(
     ALL_CTES,
     """SELECT address, 'Smart NFT Trader' AS label, 'Smart Money' AS label_type FROM (
-  SELECT address, coalesce(sum(flow), 0) AS net FROM (
+  SELECT address, sum(flow) AS net FROM (
     SELECT seller AS address, eth_amount AS flow FROM nft_trades
     UNION ALL SELECT buyer, -eth_amount FROM nft_trades) legs
   WHERE address IS NOT NULL AND address NOT IN (SELECT address FROM contracts)
@@ -382,7 +382,7 @@ whale_labels AS (
   GROUP BY holder HAVING sum(usd_amount) > 1000000),
 trader_labels AS (
   SELECT address, 'Smart NFT Trader' AS label, 'Smart Money' AS label_type FROM (
-    SELECT address, coalesce(sum(flow), 0) AS net FROM (
+    SELECT address, sum(flow) AS net FROM (
       SELECT seller AS address, eth_amount AS flow FROM nft_trades
       UNION ALL SELECT buyer, -eth_amount FROM nft_trades) legs
     WHERE address IS NOT NULL AND address NOT IN (SELECT address FROM contracts)
