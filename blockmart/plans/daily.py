@@ -95,8 +95,13 @@ def daily_model_build(
     folder: str,
     run_id: str | None = None,
     models: list[Model] | None = None,
+    chunk_days: int = 366,
 ) -> DataFrame:
-    """Build every model into ``folder/<model>``; return one report row per model."""
+    """Build every model into ``folder/<model>``; return one report row per model.
+
+    The build restarts per model; within a model, days are written in chunks
+    of ``chunk_days`` (a daily run covers one chunk).
+    """
     spark = data.spark
     run_id = run_id or _dt.date.today().isoformat()
     log = ModelLog(spark, folder)
@@ -111,7 +116,9 @@ def daily_model_build(
         else:
             frame = model.build(data)
             if model.partitioned:
-                table = builds.build_model(spark, model.name, frame, target, run_id=f"{run_id}/{model.name}")
+                table = builds.build_model(
+                    spark, model.name, frame, target, run_id=f"{run_id}/{model.name}", chunk_days=chunk_days
+                )
                 stored = table.read(frame.columns)
             else:
                 frame.write.mode("overwrite").parquet(target)
