@@ -18,9 +18,3 @@ def displayed_amount(raw: Column | str, decimals: Column | str | int) -> Column:
 def wei_to_eth(raw: Column | str) -> Column:
     """Wei (decimal text or number) as ETH, a double."""
     return col_(raw).cast("double") / F.lit(float(WEI_PER_ETH))
-
-
-def text_uint_order(c: Column | str) -> list[Column]:
-    """Sort keys that order canonical decimal text by numeric value."""
-    c = col_(c)
-    return [F.length(c), c]

@@ -124,8 +124,3 @@ def _decimal_to_address(values: pd.Series) -> pd.Series:
         return "0x" + format(int(text), "040x")
 
     return values.map(render)
-
-
-def lower_address(c: Column | str) -> Column:
-    """Addresses and hashes are compared in lower case."""
-    return F.lower(col_(c))

@@ -37,11 +37,6 @@ def minute_floor(ts: Column | str) -> Column:
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(60)))
 
 
-def day_start_seconds(day: Column | str) -> Column:
-    """Unix seconds of 00:00:00 UTC of a date."""
-    return F.unix_date(col_(day)).cast("long") * SECONDS_PER_DAY
-
-
 def date_lit(value: str | _dt.date) -> Column:
     """A date literal from ``YYYY-MM-DD`` text or a ``date``."""
     if isinstance(value, _dt.date):

@@ -53,3 +53,15 @@ def test_write_table_and_views(spark, scratch):
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 2
     files.register_views({"ten_rows": spark.read.parquet(path)})
     assert spark.sql("SELECT count(*) FROM ten_rows").first()[0] == 10
+
+
+def test_kodas_csv_and_windowed_catalog_read(spark, scratch):
+    kodas = os.path.join(scratch, "kodas.csv")
+    with open(kodas, "w") as f:
+        f.write("token_id,image,head,eyes,core,clothing,weapon\n9901,k,h,e,c,,axe\n")
+    r = files.read_kodas(spark, kodas).first()
+    assert (r.token_id, r.clothing, r.weapon) == ("9901", None, "axe")
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(5)]
+    spark.createDataFrame([(i, d) for i, d in enumerate(days)], "v long, dt date").createOrReplaceTempView("five_days")
+    got = files.read_catalog_table(spark, "five_days", ("2024-01-02", "2024-01-04"))
+    assert rows(got, "v") == [(1,), (2,)]
