@@ -112,8 +112,12 @@ def decode_match_calls(calls: DataFrame, config: ChainConfig = DEFAULT, legacy:
     return decoded
 
 
-def _nft_transfer_counts(matches: DataFrame, erc721: DataFrame, erc1155: DataFrame, zero: str):
-    """Non-mint NFT transfers of matched transactions, counted per (tx, token) and per tx."""
+def _nft_transfer_counts(matches: DataFrame, erc721: DataFrame, erc1155: DataFrame, zero: str, legacy: bool = False):
+    """Non-mint NFT transfers of matched transactions, counted per (tx, token) and per tx.
+
+    With ``legacy`` the per-transaction count has one row per standard (rows
+    that are equal collapse), as the classic formulation's distinct union did.
+    """
     moves = erc721.where(F.col("from_address") != zero).select(
         "evt_tx_hash", "token_id", F.lit(1).alias("is721"), F.lit(0).alias("is1155")
     ).unionByName(
@@ -126,7 +130,16 @@ def _nft_transfer_counts(matches: DataFrame, erc721: DataFrame, erc1155: DataFra
     per_token = moves.groupBy("evt_tx_hash", "token_id").agg(
         F.sum("is721").alias("n721"), F.sum("is1155").alias("n1155")
     )
-    per_tx = moves.groupBy("evt_tx_hash").agg(F.count("*").alias("ntx"))
+    if legacy:
+        per_tx = (
+            moves.groupBy("evt_tx_hash")
+            .agg(F.sum("is721").alias("c721"), F.sum("is1155").alias("c1155"))
+            .select("evt_tx_hash", F.explode(F.array("c721", "c1155")).alias("ntx"))
+            .where(F.col("ntx") > 0)
+            .distinct()
+        )
+    else:
+        per_tx = moves.groupBy("evt_tx_hash").agg(F.count("*").alias("ntx"))
     return per_token, per_tx
 
 
@@ -154,9 +167,14 @@ def exchange_trades(
     prices: DataFrame,
     aggregators: DataFrame,
     config: ChainConfig = DEFAULT,
+    legacy: bool = False,
 ) -> DataFrame:
-    """Classify, count and price exchange sales; credit aggregator buys to the real buyer."""
-    per_token, per_tx = _nft_transfer_counts(matches, erc721, erc1155, config.zero)
+    """Classify, count and price exchange sales; credit aggregator buys to the real buyer.
+
+    ``legacy=True`` counts a transaction's transfers per standard, so a bundle
+    mixing both standards in unequal numbers yields one row per count.
+    """
+    per_token, per_tx = _nft_transfer_counts(matches, erc721, erc1155, config.zero, legacy)
     aggs = broadcast_if_small(
         aggregators.select(F.lower("contract_address").alias("tx_to"), F.lit(True).alias("is_aggr")).distinct(),
         MAX_AGGREGATORS,
@@ -230,10 +248,13 @@ def punk_trades(
     replaced by that buyer's latest bid on the punk at or before the sale (an
     as-of match: bids and sales are merged per (punk, bidder) and ordered by
     time, bids before sales, so the last bid seen is the one in force).
-    ``legacy=True`` reports the sender as buyer and the recipient as seller,
-    as the classic SQL formulation did.
+    ``legacy=True`` reports the sender as buyer and the recipient as seller
+    and keeps one sale per (punk, block time), as the classic SQL formulation did.
     """
     sales = punk_events.where(F.col("event") == "bought")
+    if legacy:
+        first = F.min(F.struct("evt_index", *[c for c in sales.columns if c != "evt_index"])).alias("s")
+        sales = sales.groupBy("token_id", "evt_block_time").agg(first).select("s.*")
     fallback = (
         erc20.where(F.col("contract_address") == config.punk_market)
         .groupBy(F.col("evt_tx_hash"), F.col("from_address"))

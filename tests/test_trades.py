@@ -177,3 +177,24 @@ def test_legacy_switches(spark):
     fixed = trades.punk_trades(events, _empty(spark, ERC20_DDL), txs, _empty(spark, PRICES_DDL), aggs).first()
     old = trades.punk_trades(events, _empty(spark, ERC20_DDL), txs, _empty(spark, PRICES_DDL), aggs, legacy=True).first()
     assert (fixed.buyer, fixed.seller) == (b, a) and (old.buyer, old.seller) == (a, b)
+
+
+def test_legacy_counts_and_same_block_sales(spark):
+    args = bytes(64) + (7).to_bytes(32, "big")
+    m = _matches(spark, [call(1, "68f0bcaa", args)])
+    e721 = spark.createDataFrame([
+        (addr(4), tx(1), 1, 100, T0, T0.date(), addr(8), addr(2), "1"),
+        (addr(4), tx(1), 2, 100, T0, T0.date(), addr(8), addr(2), "2"),
+    ], ERC721_DDL)
+    e1155 = spark.createDataFrame([(addr(5), tx(1), 4, 100, T0, T0.date(), addr(8), addr(8), addr(2), "9", "1")], ERC1155_DDL)
+    aggs = spark.createDataFrame([], "contract_address string, name string")
+    old = trades.exchange_trades(m, e721, e1155, _empty(spark, PRICES_DDL), aggs, legacy=True).collect()
+    assert sorted(r.number_of_items for r in old) == [1, 2]
+    events = spark.createDataFrame([
+        ("bought", tx(20), 5, 100, T0, D(T0), "1", addr(1), addr(2), str(10**18)),
+        ("bought", tx(21), 6, 100, T0, D(T0), "1", addr(2), addr(3), str(2 * 10**18)),
+    ], PUNK_DDL)
+    txs = _empty(spark, TX_DDL)
+    assert trades.punk_trades(events, _empty(spark, ERC20_DDL), txs, _empty(spark, PRICES_DDL), aggs).count() == 2
+    old_punks = trades.punk_trades(events, _empty(spark, ERC20_DDL), txs, _empty(spark, PRICES_DDL), aggs, legacy=True)
+    assert [r.tx_hash for r in old_punks.collect()] == [tx(20)]
