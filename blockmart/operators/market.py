@@ -115,7 +115,7 @@ def breakout_collections(
 
     Thresholds are measured within the free collections traded in the window
     (``dt >= as_of - days``).  Both thresholds come from one global aggregate
-    over one row per collection.
+    over one row per collection and are applied as literals.
     """
     start = date_lit(days_before(as_of, days))
     free = (
@@ -133,19 +133,17 @@ def breakout_collections(
         .agg(F.max("floor_eth").alias("max_floor"))
     )
     stats = volume.join(floors, "nft_contract_address", "left")
-    thresholds = stats.agg(
+    # two scalars from a one-row aggregate, applied as literals (no join)
+    bounds = stats.agg(
         F.percentile("volume", top).alias("volume_threshold"),
         F.percentile("max_floor", top).alias("floor_threshold"),
-    )
-    # one-row thresholds, broadcast on a constant key
-    return (
-        stats.withColumn("__k", F.lit(0))
-        .join(F.broadcast(thresholds.withColumn("__k", F.lit(0))), "__k")
-        .where(
-            (F.col("volume") >= F.col("volume_threshold")) & (F.col("max_floor") >= F.col("floor_threshold"))
-        )
-        .select("nft_contract_address")
-    )
+    ).first()
+    if bounds is None or bounds["volume_threshold"] is None or bounds["floor_threshold"] is None:
+        return stats.where(F.lit(False)).select("nft_contract_address")
+    return stats.where(
+        (F.col("volume") >= F.lit(float(bounds["volume_threshold"])))
+        & (F.col("max_floor") >= F.lit(float(bounds["floor_threshold"])))
+    ).select("nft_contract_address")
 
 
 def collection_daily_stats(trades: DataFrame) -> DataFrame:
