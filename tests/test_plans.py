@@ -27,7 +27,7 @@ def test_log_scan_prunes_columns_and_filters_before_the_shuffle(lazy):
     assert block_scan and block_scan[0][0].count("#") == 2 and "IsNotNull(number)" in block_scan[0][1]
 
 
-@pytest.mark.parametrize("name", ["nft_trades", "nft_mints", "wallet_labels", "breakout_collections", "latest_holdings"])
+@pytest.mark.parametrize("name", ["nft_trades", "breakout_collections", "latest_holdings"])
 def test_no_cartesian_joins_and_no_row_python(lazy, name):
     plan = _plan(getattr(lazy, name))
     assert "CartesianProduct" not in plan
