@@ -2,11 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blockmart.llm import exact_dedup, mixing, simhash
+from blockmart.llm import bpe, exact_dedup, mixing, simhash, token_files
 from blockmart.sources.tables import read_table
 
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+WORD_LEVEL_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place, length and checksum in the token files written of all documents."""
+    documents = read_table(spark, root, "documents")
+    return token_files.tokenised(documents, tokenizer_file(BYTE_LEVEL_FILE), END_OF_DOCUMENT)
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    path = tokenizer_file(WORD_LEVEL_FILE)
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    decoded = bpe.decode_ids(bpe.encode_texts(documents, path), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
 
 def exact_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of texts that are equal without white space."""
