@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockmart.llm import bpe, exact_dedup, mixing, simhash, token_files
+from blockmart.llm import bpe, exact_dedup, mixing, quality, simhash, token_files
 from blockmart.sources.tables import read_table
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -53,3 +53,8 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of the sources at weights 5, 2, 1 takes of each document."""
     return mixing.mixing_plan(read_table(spark, root, "documents"), weights=(5, 2, 1), most_epochs=3)
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document is, by a classifier that learns from overlapping heuristics."""
+    return quality.scored(read_table(spark, root, "documents"))
