@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockmart.llm import bpe, exact_dedup, mixing, quality, simhash, token_files
+from blockmart.llm import bpe, exact_dedup, mixing, quality, simhash, token_files, warc
 from blockmart.sources.tables import read_table
+from blockmart.sources.workspace import run_folder
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 WORD_LEVEL_FILE = "word_bpe_49k.json"
@@ -58,3 +59,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """How good each document is, by a classifier that learns from overlapping heuristics."""
     return quality.scored(read_table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """What the WARC archives written of all pages say about each page's payload."""
+    archives = warc.write_archives(read_table(spark, root, "pages"), run_folder(spark, "llm-warc"))
+    found = warc.payloads(warc.read_archives(archives))
+    return found.withColumnsRenamed({"record_id": "page_id"}).withColumns(
+        {"page_id": F.col("page_id").cast("long"), "refers_to": F.col("refers_to").cast("long")}
+    )
