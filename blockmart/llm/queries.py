@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockmart.llm import bpe, exact_dedup, mixing, quality, simhash, token_files, warc
+from blockmart.llm import bpe, exact_dedup, line_dedup, mixing, quality, simhash, token_files, warc
 from blockmart.sources.tables import read_table
 from blockmart.sources.workspace import run_folder
 
@@ -68,3 +68,9 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnsRenamed({"record_id": "page_id"}).withColumns(
         {"page_id": F.col("page_id").cast("long"), "refers_to": F.col("refers_to").cast("long")}
     )
+
+
+def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """The documents without lines that resemble an earlier line anywhere."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents, similarity=0.8, least_words=5)
