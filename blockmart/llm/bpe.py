@@ -149,13 +149,13 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with ``text_col`` replaced by the array ``ids_col`` of its token ids.
+    """``docs`` with ``text_col``, and any column ``ids_col``, replaced by the array ``ids_col`` of token ids.
 
     Null texts count as empty and have no ids.  The tokenizer file is read once, where this is called.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         description = docs.sparkSession.sparkContext.broadcast(f.read())
-    kept = [c for c in docs.columns if c != text_col]
+    kept = [c for c in docs.columns if c not in (text_col, ids_col)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(description.value)
@@ -174,6 +174,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", te
     """``encoded`` with the string ``text_col`` that ``ids_col`` decodes to; null ids give an empty text."""
     with open(tokenizer_file, encoding="utf-8") as f:
         description = encoded.sparkSession.sparkContext.broadcast(f.read())
+    encoded = encoded.drop(text_col)
     names = [*encoded.columns, text_col]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,20 +90,11 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows are found again by id, length and text digest; of rows that repeat all three, one stays.
     """
     decided = exact_duplicates(docs, id_col, text_col)
-    kept = decided.where("kept").select(_row_key(F.col(id_col), F.col("n_chars"), F.col("text_sha256")).alias("__key"))
+    kept = decided.where("kept").select(_row_key(F.col(id_col), F.col("n_chars"), F.col("text_sha256")).alias("key"))
     text = F.col(text_col)
-    keyed = docs.withColumn(
-        "__key",
-        _row_key(
-            F.col(id_col),
-            F.char_length(F.coalesce(text, F.lit(""))),
-            F.sha2(normalised(text), 256),
-        ),
-    )
-    first = Window.partitionBy("__key").orderBy(text)
-    return (
-        keyed.join(kept, "__key", "left_semi")
-        .withColumn("__nth", F.row_number().over(first))
-        .where("__nth = 1")
-        .select(*docs.columns)
+    length = F.char_length(F.coalesce(text, F.lit("")))
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("doc"), text.alias("text"), _row_key(F.col(id_col), length, F.sha2(normalised(text), 256)).alias("key")
     )
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("text"))
+    return keyed.join(kept, "key", "left_semi").withColumn("nth", nth).where("nth = 1").select("doc.*")

@@ -128,9 +128,12 @@ def repeated_lines(
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines of ``repeated_lines``, and with their numbers in ``removed_lines``."""
-    found = repeated_lines(docs, similarity, least_words, id_col, text_col)
-    removed = found.distinct().groupBy(F.col(id_col).alias("__id")).agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    told = docs.join(removed, F.col(id_col) == F.col("__id"), "left").drop("__id")
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
-    return told.withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(kept))
+    """``docs`` without the lines of ``repeated_lines``; their numbers are in the array ``removed_lines``."""
+    found = repeated_lines(docs, similarity, least_words, id_col, text_col).select(F.col(id_col).alias("id"), "line")
+    removed = found.distinct().groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("gone"))
+    wrapped = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id")).join(removed, "id", "left")
+    text = F.col("doc").getField(text_col)
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    cleaned = F.when(F.col("gone").isNull(), text).otherwise(kept).alias(text_col)
+    others = [cleaned if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "removed_lines"]
+    return wrapped.select(*others, F.col("gone").alias("removed_lines"))

@@ -101,24 +101,22 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float], most_epochs: int) ->
     return found.select("s.source", "source_size", "target", "epochs", "cut_range", "cut", F.lit(64 - bits).alias("shift"))
 
 
-def _with_cut(rows: DataFrame, cuts: DataFrame, source_col: str) -> DataFrame:
+def _with_cut(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """Give each row its source's cut; a table of very many sources is joined by salted keys instead."""
-    cuts = cuts.withColumnRenamed("source", "__source")
     hinted = broadcast_if_small(cuts, MOST_BROADCAST_SOURCES)
-    same = F.col(source_col).eqNullSafe(F.col("__source"))
+    same = F.col("of").eqNullSafe(F.col("source"))
     if hinted is not cuts:
-        return rows.join(hinted, same).drop("__source")
-    salted = cuts.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    spread = rows.withColumn("__spread", F.pmod(F.col("__key"), F.lit(SALTS)).cast("int"))
-    return spread.join(salted, same & (F.col("__spread") == F.col("__salt"))).drop("__source", "__salt", "__spread")
+        return rows.join(hinted, same)
+    salted = cuts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    spread = rows.withColumn("spread", F.pmod(F.col("key"), F.lit(SALTS)).cast("int"))
+    return spread.join(salted, same & (F.col("spread") == F.col("salt")))
 
 
 def _copies() -> Column:
-    """How often the mix takes a row that carries ``__key``, ``__id`` and its source's cut."""
-    place = F.expr("shiftright(__key, shift)")
-    inside = (place < F.col("cut_range")) | (
-        (place == F.col("cut_range")) & F.coalesce(F.struct(F.col("__key").alias("key"), F.col("__id").alias("id")) <= F.col("cut"), F.lit(False))
-    )
+    """How often the mix takes a row that carries ``key``, ``id`` and its source's cut."""
+    place = F.expr("shiftright(key, shift)")
+    before_cut = (place == F.col("cut_range")) & (F.struct("key", "id") <= F.col("cut"))
+    inside = (place < F.col("cut_range")) | F.coalesce(before_cut, F.lit(False))
     return F.col("epochs") + F.coalesce(inside, F.lit(False)).cast("long")
 
 
@@ -152,7 +150,7 @@ def mixing_plan(
     """
     sizes = _sizes(docs, id_col, text_col, source_col, seed)
     cuts = stored(source_cuts(sizes, weights, most_epochs), "mix-cuts")
-    rows = _with_cut(sizes.withColumnsRenamed({"key": "__key", "id": "__id"}).withColumnRenamed("source", "__of"), cuts, "__of")
+    rows = _with_cut(sizes.withColumnRenamed("source", "of"), cuts)
     return rows.select(
         F.col("given_id").alias(id_col), "size", "source_size", "target", (F.col("size") * _copies()).alias("taken")
     )
@@ -170,6 +168,8 @@ def mix(
     """The mixed rows themselves, with the columns of ``docs``; a row taken twice comes twice."""
     sizes = _sizes(docs, id_col, text_col, source_col, seed)
     cuts = stored(source_cuts(sizes, weights, most_epochs), "mix-cuts")
-    wanted = docs.withColumns({"__key": _key(id_col, seed), "__id": _id(id_col)})
-    copies = _with_cut(wanted, cuts, source_col).withColumn("__copies", _copies()).where("__copies > 0")
-    return copies.withColumn("__nth", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies")))).select(*docs.columns)
+    wanted = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("of"), _key(id_col, seed).alias("key"), _id(id_col).alias("id")
+    )
+    copies = _with_cut(wanted, cuts).withColumn("copies", _copies()).where("copies > 0")
+    return copies.withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")

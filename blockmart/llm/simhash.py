@@ -205,5 +205,6 @@ def drop_near_duplicates(
     Rows that share that id stay together; rows without an id stay.
     """
     found = near_duplicates(docs, shingle_words, bits, id_col, text_col)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__id")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("__id"), "left_anti")
+    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
+    wrapped = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"))
+    return wrapped.join(dropped, "id", "left_anti").select("doc.*")
