@@ -268,7 +268,7 @@ def decode_match_calls_from_traces(
         return F.substring("args", 1 + 64 * i, 64)
 
     length = small_uint(arg_word(CALLDATA_BUY_LENGTH_WORD))
-    fits = length <= F.lit(1 << 24)
+    fits = length * 2 <= F.length("args")
     calldata = F.when(
         fits, F.unhex(F.substring("args", 64 * (CALLDATA_BUY_LENGTH_WORD + 1) + 1, length.cast("int") * 2))
     )

@@ -171,7 +171,7 @@ def smart_sweepers(
         F.coalesce("eth_amount", F.lit(0.0)).alias("amount"),
     )
     sales = (
-        trades.where((F.col("dt") >= sell_start) & F.col("nft_token_id").isNotNull())
+        trades.where((F.col("dt") >= sell_start) & F.col("nft_token_id").isNotNull() & F.col("block_time").isNotNull())
         .join(candidates, trades["seller"] == candidates["wallet"], "left_semi")
         .select(
             F.col("seller").alias("wallet"),
@@ -190,13 +190,14 @@ def smart_sweepers(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     events = cand_buys.unionByName(sales)
+    timed = F.col("block_time").isNotNull()  # nothing is later than a buy without a time
     per_buy = events.select(
         "wallet",
         "nft_token_id",
         "is_sale",
         "amount",
-        F.coalesce(F.sum(F.col("is_sale") * F.col("amount")).over(later), F.lit(0.0)).alias("later_sum"),
-        F.coalesce(F.sum("is_sale").over(later), F.lit(0)).alias("later_n"),
+        F.coalesce(F.when(timed, F.sum(F.col("is_sale") * F.col("amount")).over(later)), F.lit(0.0)).alias("later_sum"),
+        F.coalesce(F.when(timed, F.sum("is_sale").over(later)), F.lit(0)).alias("later_n"),
     ).where(F.col("is_sale") == 0)
     later_sum = F.when(F.col("nft_token_id").isNull(), F.lit(0.0)).otherwise(F.col("later_sum"))
     later_n = F.when(F.col("nft_token_id").isNull(), F.lit(0)).otherwise(F.col("later_n"))

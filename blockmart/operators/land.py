@@ -40,13 +40,15 @@ TIER_COLUMNS = [
     "northern_tier",
 ]
 MAX_LABELLED_WALLETS = 1_000_000
+#: A cast alone would also read type suffixes such as the d of '5d'.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def text_to_int(c: Column | str) -> Column:
     """Trimmed text read as a number and truncated toward zero; empty or unreadable gives null."""
     c = F.col(c) if isinstance(c, str) else c
-    number = F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("double")
-    return F.when(~F.isnan(number), number.try_cast("int"))
+    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double").try_cast("int"))
 
 
 def land_attributes(lands: DataFrame, kodas: DataFrame) -> DataFrame:

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from blockmart.functions.timeutil import date_lit, days_before, utc_day
 from blockmart.operators.sizing import broadcast_if_small
+from blockmart.operators.staging import aggregator_names
 
 
-def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, p: float, out: str) -> DataFrame:
+def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, p: float, out: str, count: str | None = None) -> DataFrame:
     """Exact linearly interpolated percentile of ``value_col`` per group (nulls ignored).
 
     Same definition as Spark's ``percentile``: sort the n values, take
     position ``p * (n - 1)`` and interpolate between its neighbours.  Values
     are first counted per (group, value) with map-side combining, then ranked
     with a running sum, so no group's values are ever held in memory at once
-    and a hot group only costs a spillable sort.
+    and a hot group only costs a spillable sort.  ``count`` names a column for
+    the number of values.
     """
     counted = (
         df.where(F.col(value_col).isNotNull())
@@ -48,13 +50,14 @@ def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, p: fl
         F.max(F.when(covers(lo), F.col(value_col))).alias("__lo_v"),
         F.max(F.when(covers(hi), F.col(value_col))).alias("__hi_v"),
         F.first(pos).alias("__pos"),
+        F.first("__n").alias("__n"),
     )
     lo_r = F.floor("__pos")
     hi_r = F.ceil("__pos")
     value = F.when(lo_r == hi_r, F.col("__lo_v")).otherwise(
         (hi_r - F.col("__pos")) * F.col("__lo_v") + (F.col("__pos") - lo_r) * F.col("__hi_v")
     )
-    return picked.select(*group_cols, value.alias(out))
+    return picked.select(*group_cols, value.alias(out), *([F.col("__n").alias(count)] if count else []))
 
 
 def daily_floor_prices(trades: DataFrame, p: float = 0.05) -> DataFrame:
@@ -62,9 +65,7 @@ def daily_floor_prices(trades: DataFrame, p: float = 0.05) -> DataFrame:
     priced = trades.where(F.col("eth_amount").isNotNull()).select(
         "nft_contract_address", utc_day("block_time").alias("day"), "eth_amount"
     )
-    floors = exact_percentile(priced, ["nft_contract_address", "day"], "eth_amount", p, "floor_eth")
-    counts = priced.groupBy("nft_contract_address", "day").agg(F.count("*").alias("trade_count"))
-    return floors.join(counts, ["nft_contract_address", "day"])
+    return exact_percentile(priced, ["nft_contract_address", "day"], "eth_amount", p, "floor_eth", count="trade_count")
 
 
 def approx_daily_floor(trades: DataFrame, p: float = 0.05, accuracy: int = 10_000) -> DataFrame:
@@ -200,7 +201,7 @@ def collection_top_buyers(trades: DataFrame, k: int = 10) -> DataFrame:
 def aggregator_share_daily(exchange: DataFrame, aggregators: DataFrame) -> DataFrame:
     """Share of each day's exchange trades routed through each aggregator name ('none' = direct)."""
     names = broadcast_if_small(
-        aggregators.select(F.lower("contract_address").alias("tx_to"), F.col("name").alias("agg_name")),
+        aggregator_names(aggregators).select(F.col("contract_address").alias("tx_to"), F.col("name").alias("agg_name")),
         10_000,
     )
     tagged = exchange.join(names, "tx_to", "left").select(

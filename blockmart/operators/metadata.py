@@ -20,8 +20,6 @@ METADATA_COLUMNS = [
     "synced_at",
 ]
 
-ATTRIBUTE_SCHEMA = "array<struct<trait_type: string, value: string>>"
-
 
 def nft_token_metadata(metadata: DataFrame) -> DataFrame:
     """Every metadata row as delivered (resyncs included), with the token contract lower-cased."""
@@ -53,16 +51,21 @@ def latest_token_metadata(metadata: DataFrame) -> DataFrame:
 def metadata_traits(latest: DataFrame) -> DataFrame:
     """Distinct ``(contract_address, token_id, trait_type, value)`` from the attributes JSON arrays.
 
-    Null or unparsable attributes give no rows; elements without a trait type
-    or value are skipped.
+    Null or unparsable attributes, and any that are not an array, give no rows;
+    elements without a string trait type or without a value are skipped.
     """
-    parsed = latest.select(
-        "contract_address",
-        "token_id",
-        F.explode(F.from_json("attributes", ATTRIBUTE_SCHEMA)).alias("a"),
+    parsed = latest.select("contract_address", "token_id", F.expr("try_parse_json(attributes)").alias("all")).where(
+        "schema_of_variant(all) like 'ARRAY%'"
     )
+    elements = parsed.select("contract_address", "token_id", F.explode(F.expr("cast(all as array<variant>)")).alias("a"))
+    named = elements.where("schema_of_variant(try_variant_get(a, '$.trait_type', 'variant')) = 'STRING'")
     return (
-        parsed.select("contract_address", "token_id", F.col("a.trait_type").alias("trait_type"), F.col("a.value").alias("value"))
+        named.select(
+            "contract_address",
+            "token_id",
+            F.expr("try_variant_get(a, '$.trait_type', 'string')").alias("trait_type"),
+            F.expr("try_variant_get(a, '$.value', 'string')").alias("value"),
+        )
         .where(F.col("trait_type").isNotNull() & F.col("value").isNotNull())
         .distinct()
     )

@@ -18,6 +18,7 @@ from blockmart.functions.amounts import wei_to_eth
 from blockmart.functions.hexcodec import address_from_bytes, selector, uint_from_bytes
 from blockmart.functions.timeutil import minute_floor
 from blockmart.operators.sizing import broadcast_if_small
+from blockmart.operators.staging import aggregator_names
 
 MAX_AGGREGATORS = 10_000
 
@@ -310,7 +311,7 @@ def punk_trades(
     items = sales.groupBy("evt_tx_hash").agg(F.count_distinct("token_id").alias("number_of_items"))
     parties = transaction_parties(transactions).select(F.col("tx_hash").alias("evt_tx_hash"), "tx_to")
     names = broadcast_if_small(
-        aggregators.select(F.lower("contract_address").alias("tx_to"), F.col("name").alias("aggregator")),
+        aggregator_names(aggregators).select(F.col("contract_address").alias("tx_to"), F.col("name").alias("aggregator")),
         MAX_AGGREGATORS,
     )
     weth = weth_prices(prices, config)
@@ -322,7 +323,7 @@ def punk_trades(
         .withColumn("minute", minute_floor("evt_block_time"))
         .join(weth, F.col("minute") == weth["w_minute"], "left")
     )
-    priced_value = F.col("value").try_cast("decimal(38,0)") > 0
+    priced_value = F.coalesce(F.col("value"), F.lit("0")) != "0"
     eth = F.when(priced_value, wei_to_eth("value")).otherwise(F.coalesce(wei_to_eth("bid"), F.lit(0.0)))
     return out.select(
         F.col("evt_tx_hash").alias("tx_hash"),
@@ -346,7 +347,7 @@ def nft_trades(
 ) -> DataFrame:
     """One trade fact table: exchange sales ('OpenSea') and punk-market sales, not de-duplicated."""
     names = broadcast_if_small(
-        aggregators.select(F.lower("contract_address").alias("tx_to"), F.col("name").alias("aggregator")),
+        aggregator_names(aggregators).select(F.col("contract_address").alias("tx_to"), F.col("name").alias("aggregator")),
         MAX_AGGREGATORS,
     )
     ex = exchange.join(names, "tx_to", "left").select(

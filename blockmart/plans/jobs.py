@@ -19,10 +19,14 @@ from blockmart.operators.trades import NFT_TRADE_COLUMNS
 from blockmart.plans import builds
 from blockmart.plans.pipeline import ChainData
 from blockmart.sources.sinks import DayPartitionedTable
+from blockmart.sources.tables import folder_state
 from blockmart.sources.workspace import checkpoint_root, run_folder
 from blockmart.streaming import jobs as streams
 
-_SHARED: dict[tuple[str, str], ChainData] = {}
+_SHARED: dict[tuple[str, str], tuple[tuple, ChainData]] = {}
+
+#: A tick also prices the four minutes after its own, which may lie on the next day.
+LAST_MINUTE = "INTERVAL 4 MINUTES"
 
 BACKFILL_COLUMNS = [
     "platform", "tx_hash", "block_time", "dt", "nft_contract_address", "nft_token_id",
@@ -38,11 +42,12 @@ def forget_shared(spark: SparkSession) -> None:
 
 
 def chain_data(spark: SparkSession, root: str) -> ChainData:
-    """The shared :class:`ChainData` of this application and root folder."""
+    """The shared :class:`ChainData` of this application and root folder, anew once files there change."""
     key = (spark.sparkContext.applicationId, root)
-    if key not in _SHARED:
-        _SHARED[key] = ChainData(spark, root)
-    return _SHARED[key]
+    state = folder_state(spark, root)
+    if key not in _SHARED or _SHARED[key][0] != state:
+        _SHARED[key] = (state, ChainData(spark, root))
+    return _SHARED[key][1]
 
 
 # --- staging and data quality ----------------------------------------------------
@@ -340,7 +345,7 @@ def daily_price_export(spark: SparkSession, root: str, start: str | None = None,
     d = chain_data(spark, root)
     ticks = d.raw.price_ticks
     if start is None or end is None:
-        bounds = ticks.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
+        bounds = ticks.agg(F.min("ts").alias("lo"), (F.max("ts") + F.expr(LAST_MINUTE)).alias("hi")).select(
             utc_day("lo").alias("lo"), F.date_add(utc_day("hi"), 1).alias("hi")
         ).first()
         start, end = start or bounds["lo"], end or bounds["hi"]

@@ -195,15 +195,20 @@ def upsert_by_key(
 ) -> None:
     """Merge a batch into ``table``: per key the row with the greatest ``order`` wins.
 
-    Only the days the batch touches are rewritten.  The merged rows are
-    checkpointed before the overwrite, so the job never reads the files it
-    replaces.  Re-applying a batch changes nothing.
+    Only the days the batch touches are rewritten, and those on which its keys
+    are stored so far: a key that moves to another day leaves one row.  The
+    merged rows are checkpointed before the overwrite, so the job never reads
+    the files it replaces.  Re-applying a batch changes nothing.
     """
-    days = [r[0] for r in batch.select(table.partition_col).distinct().collect()]
+    days = {r[0] for r in batch.select(table.partition_col).distinct().collect()}
     if not days:
         return
     table.ensure(batch.schema)
     cols = table.columns()
+    if table.partition_col not in key:
+        moved = table.read().select(table.partition_col, *key).join(batch.select(*key), key, "left_semi")
+        days |= {r[0] for r in moved.select(table.partition_col).distinct().collect()}
+    days = sorted(days)
     existing = table.read().where(F.col(table.partition_col).isin(days)).select(*cols)
     merged = latest_by(
         existing.unionByName(batch.select(*cols)),

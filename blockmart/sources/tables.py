@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def folder_state(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a table below ``root`` gains, loses or replaces files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total = store.getContentSummary(path)
+    tables = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in store.listStatus(path)]
+    return total.getLength(), total.getFileCount(), tuple(sorted(tables))
+
+
 class Tables:
     """Attribute access to the landed tables of one root folder (``tables.chain_logs``)."""
 

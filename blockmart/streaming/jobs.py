@@ -30,16 +30,13 @@ def read_landed_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one landed table found in ``folder``.
 
-    Files are matched by name (``<table>*.parquet``), so a folder holding
-    several tables, or one file per landed batch, both work.
+    The table is ``<table>.parquet``, a file or a folder of part files, or one
+    such file or folder per landed batch: ``<table>_1.parquet`` and so on.
     """
-    reader = (
-        spark.readStream.schema(landed_schema(table))
-        .option("pathGlobFilter", f"{table}*.parquet")
-    )
+    reader = spark.readStream.schema(landed_schema(table))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table}.parquet,{table}_[0-9]*.parquet}}")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
@@ -51,8 +48,8 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     )
 
 
-def insert_new(table: DayPartitionedTable, rows: DataFrame, key: list[str]) -> None:
-    """Append the rows whose key is not stored yet (only the touched days are read)."""
+def insert_new(table: DayPartitionedTable, rows: DataFrame, key: list[str], beside: DayPartitionedTable | None = None) -> None:
+    """Append the rows whose key is not stored yet, nor in ``beside`` (only the touched days are read)."""
     rows = rows.dropDuplicates(key)
     days = [r[0] for r in rows.select(table.partition_col).distinct().collect()]
     if not days:
@@ -60,6 +57,8 @@ def insert_new(table: DayPartitionedTable, rows: DataFrame, key: list[str]) -> N
     table.ensure(rows.schema)
     cols = table.columns()
     stored = table.read().where(F.col(table.partition_col).isin(days)).select(*key)
+    if beside:
+        stored = stored.union(beside.read().where(F.col(beside.partition_col).isin(days)).select(*key))
     fresh = rows.join(stored, key, "left_anti").select(*cols).checkpoint(eager=True)
     fresh.write.insertInto(table.name)
 
@@ -162,16 +161,20 @@ def stream_late_arrivals(
     """Route one landed table's rows by lateness: on-time rows to ``main``, late rows to ``late``.
 
     A row is late when the UTC day of ``loaded_at`` is more than
-    ``late_after_days`` after its ``dt``.  Rows are stored once per key.
+    ``late_after_days`` after its ``dt``.  Rows are stored once per key, in the
+    table that they reached first.  Both tables exist afterwards, even if empty.
     """
+    for table in (main, late):
+        table.ensure(landed_schema(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.dropDuplicates(keys)
         day_gap = F.datediff(
             F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")), F.col("dt")
         )
-        insert_new(late, distinct.where(day_gap > late_after_days), keys)
-        insert_new(main, distinct.where(~(day_gap > late_after_days)), keys)
+        on_time = ~F.coalesce(day_gap > late_after_days, F.lit(False))
+        insert_new(main, distinct.where(on_time), keys, beside=late)
+        insert_new(late, distinct.where(~on_time), keys, beside=main)
 
     return _run(read_landed_stream(spark, folder, source, files_per_trigger), handle, checkpoint)
 
