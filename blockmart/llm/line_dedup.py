@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from blockmart.llm.mixing import WORD
 from blockmart.llm.stored import look_up, stored, with_chunk
+from blockmart.operators.sizing import broadcast_if_small
 
 #: Word frequencies are counted in so many hashed places, a bound on what the tasks are sent.
-PLACES = 1 << 20
+PLACES = 1 << 22
+#: Tables of at most so many documents are sent to all tasks instead of shuffling the texts.
+MOST_BROADCAST_DOCUMENTS = 100_000
 ROWS_AT_ONCE = 256
 MOST_KEPT = 1_000_000
 
@@ -36,7 +39,7 @@ def word_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
     words = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))).alias("word"))
     place = F.col("hash").bitwiseAND(PLACES - 1).cast("int")
     counted = words.select(F.xxhash64("word").alias("hash")).groupBy(place.alias("place")).agg(F.count("*").alias("n")).toArrow()
-    frequencies = np.zeros(PLACES, np.int64)
+    frequencies = np.zeros(PLACES, np.uint32)
     frequencies[counted["place"].to_numpy()] = counted["n"].to_numpy()
     return frequencies
 
@@ -47,11 +50,12 @@ def prefix_words(texts: list[bytes], hashes: _Hashes, frequencies: np.ndarray, s
     words = [line.split() for text in lines for line in text]
     flat = np.array([h for line in words for h in map(hashes.__getitem__, line)], np.uint64)
     line = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    order = np.lexsort((flat, frequencies[flat & np.uint64(PLACES - 1)], line))
-    flat, line = flat[order], line[order]
+    seen = frequencies[flat & np.uint64(PLACES - 1)]
+    order = np.lexsort((flat, seen, line))
+    flat, line, seen = flat[order], line[order], seen[order]
     fresh = np.ones(len(flat), bool)
     fresh[1:] = (flat[1:] != flat[:-1]) | (line[1:] != line[:-1])
-    flat, line = flat[fresh], line[fresh]
+    flat, line, seen = flat[fresh], line[fresh], seen[fresh]
     size = np.bincount(line, minlength=len(words))
     start = np.cumsum(size) - size
     mixed = flat * np.uint64(0x9E3779B97F4A7C15)
@@ -61,7 +65,8 @@ def prefix_words(texts: list[bytes], hashes: _Hashes, frequencies: np.ndarray, s
     place = np.arange(len(flat)) - start[line]
     # Two sets this similar share a word within these first places of both.
     reach = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-    kept = (place < reach[line]) & (size[line] >= least_words)
+    # A word that occurs once in all texts cannot be shared; first places stay, for they stand for the line.
+    kept = (place < reach[line]) & (size[line] >= least_words) & ((seen > 1) | (place == 0))
     text = np.repeat(np.arange(len(texts)), [len(x) for x in lines])
     number = np.arange(len(words)) - np.searchsorted(text, text)
     at = line[kept]
@@ -90,20 +95,25 @@ def _words_of(text: Column, line: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.get(F.split(text, "\n"), line), F.lit(WORD), F.lit(0)))
 
 
-def similar_sets(prefixes: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
-    """``line_set, other``: pairs of different line sets of at least ``similarity``; ``at`` is where each was first seen."""
-    entries = prefixes.groupBy("word", "line_set", "size", "place").agg(F.min(F.struct("id", "line")).alias("at"))
+def similar_sets(prefixes: DataFrame, firsts: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """``line_set, other, at, other_at``: pairs of at least ``similarity``, and where each was first seen.
+
+    ``firsts`` has ``line_set`` and ``at``.
+    """
+    entries = prefixes.select("word", "line_set", "size", "place").repartition("word").distinct()
     a, b = entries.alias("a"), entries.alias("b")
-    shared = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
+    shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     needed = F.lit(similarity / (1 + similarity)) * (F.col("a.size") + F.col("b.size")) - 1e-6
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set")) & (shared >= needed))
     pairs = pairs.where((F.col("a.size") >= similarity * F.col("b.size") - 1e-6) & (F.col("b.size") >= similarity * F.col("a.size") - 1e-6))
-    pairs = stored(pairs.groupBy(F.col("a.line_set"), F.col("b.line_set").alias("other")).agg(F.min("a.at").alias("at"), F.min("b.at").alias("other_at")), "line-pairs")
-    asked = pairs.select("at").union(pairs.select("other_at")).distinct().select("at", F.col("at.id").alias("id"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(asked.groupBy("id").agg(F.collect_set("at.line").alias("lines")), "id")
-    words = texts.select("id", F.explode("lines").alias("line"), "text").select(F.struct("id", "line").alias("at"), _words_of(F.col("text"), F.col("line")).alias("words"))
-    words = stored(words, "line-words")
-    both = pairs.join(words, "at").join(words.select(F.col("at").alias("other_at"), F.col("words").alias("other_words")), "other_at")
+    pairs = stored(pairs.select(F.col("a.line_set"), F.col("b.line_set").alias("other")).distinct(), "line-pairs")
+    asked = pairs.select("line_set").union(pairs.select("other")).distinct().join(firsts, "line_set")
+    by_document = asked.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("line_set", "at")).alias("lines"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lines = texts.join(broadcast_if_small(by_document, MOST_BROADCAST_DOCUMENTS), "id").select("text", F.explode("lines").alias("l"))
+    words = stored(lines.select("l.*", _words_of(F.col("text"), F.col("l.at.line")).alias("words")), "line-words")
+    others = words.select(F.col("line_set").alias("other"), F.col("at").alias("other_at"), F.col("words").alias("other_words"))
+    both = pairs.join(words, "line_set").join(others, "other")
     common = F.size(F.array_intersect("words", "other_words"))
     return both.where(common >= similarity * (F.size("words") + F.size("other_words") - common) - 1e-9).select("line_set", "other", "at", "other_at")
 
@@ -119,9 +129,10 @@ def repeated_lines(
     """
     prefixes = _prefixes(docs, id_col, text_col, similarity, least_words)
     occurrences = stored(with_chunk(prefixes.where("place = 0").select("line_set", F.struct("id", "line").alias("at"))), "lines")
-    pairs = similar_sets(prefixes, docs, similarity, id_col, text_col)
+    seen = stored(occurrences.groupBy("line_set").agg(F.min("at").alias("at"), F.count("*").alias("n")), "line-sets")
+    pairs = similar_sets(prefixes, seen.drop("n"), docs, similarity, id_col, text_col)
     linked = pairs.select("line_set", F.col("other_at").alias("at")).union(pairs.select(F.col("other").alias("line_set"), "at"))
-    again = occurrences.groupBy("line_set").agg(F.min("at").alias("at"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = seen.where("n > 1").drop("n")
     first = linked.union(again).groupBy("line_set").agg(F.min("at").alias("first"))
     found = look_up(occurrences, first, ["line_set"]).where("first < at")
     return found.select(F.col("at.id").alias(id_col), F.col("at.line").alias("line"))
@@ -131,6 +142,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: i
     """``docs`` without the lines of ``repeated_lines``; their numbers are in the array ``removed_lines``."""
     found = repeated_lines(docs, similarity, least_words, id_col, text_col).select(F.col(id_col).alias("id"), "line")
     removed = found.distinct().groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("gone"))
+    removed = broadcast_if_small(stored(removed, "removed-lines"), MOST_BROADCAST_DOCUMENTS)
     wrapped = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id")).join(removed, "id", "left")
     text = F.col("doc").getField(text_col)
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
