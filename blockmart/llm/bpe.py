@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,7 @@ class WordBpe:
         self.merged = np.array([vocabulary[a + b] for a, b in pairs])
         names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in special.items()}
         self.names = [names.get(i, "") for i in range(self.size)]
+        self.tokens = pa.array(self.names, pa.string())
         self.table = ChunkTable(self._encode_chunks)
 
     def merge_rounds(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +182,10 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", te
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(description.value)
         for batch in _slices(batches):
-            texts = [bpe.decode(x or ()) for x in batch.column(ids_col).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
+            ids = batch.column(ids_col)
+            lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+            offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+            tokens = pa.ListArray.from_arrays(pa.array(offsets), bpe.tokens.take(ids.flatten()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(tokens, " ")], names)
 
     return encoded.mapInArrow(decode, encoded.withColumn(text_col, F.lit("")).schema)
