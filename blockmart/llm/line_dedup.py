@@ -1,8 +1,8 @@
 """Line de-duplication by an exact set-similarity join.
 
 A line is the set of its words, rarest first.  Lines that are similar enough share a word among the
-first few, so only lines that do are compared, and of those only pairs whose lengths and places of
-that word still allow the similarity.  The pairs left are verified on the words themselves.  A line
+first few, so only lines that do are compared, and of those only pairs whose lengths, places of that
+word and word parities still allow the similarity.  The pairs left are verified on the words themselves.  A line
 goes if an earlier one is similar or equal; equal lines are one entry in the join.
 """
 
@@ -13,10 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockmart.llm.mixing import WORD
 from blockmart.llm.stored import look_up, stored, with_chunk
 from blockmart.operators.sizing import broadcast_if_small
 
@@ -34,18 +33,47 @@ class _Hashes(dict):
         return found
 
 
-def word_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How often the words of each hashed place occur in all texts."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))).alias("word"))
-    place = F.col("hash").bitwiseAND(PLACES - 1).cast("int")
-    counted = words.select(F.xxhash64("word").alias("hash")).groupBy(place.alias("place")).agg(F.count("*").alias("n")).toArrow()
+def _batched(batches: Iterator[pa.RecordBatch], hashes: _Hashes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+            if len(hashes) > MOST_KEPT:
+                hashes.clear()
+            yield batch.slice(i, ROWS_AT_ONCE)
+
+
+def word_frequencies(texts: DataFrame) -> np.ndarray:
+    """How often the words of each hashed place occur in all of ``texts``, whose column ``text`` is binary."""
+    hashes = _Hashes()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(PLACES, np.int64)
+        for part in _batched(batches, hashes):
+            found = [h for t in part.column("text").to_pylist() if t for h in map(hashes.__getitem__, t.split())]
+            np.add.at(seen, np.array(found, np.uint64) & np.uint64(PLACES - 1), 1)
+        places = np.flatnonzero(seen)
+        for i in range(0, len(places), 100_000):
+            some = places[i : i + 100_000]
+            yield pa.RecordBatch.from_pydict({"place": pa.array(some, pa.int32()), "n": pa.array(seen[some])})
+
+    counted = texts.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(PLACES, np.uint32)
-    frequencies[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    frequencies[counted["place"].to_numpy()] = np.minimum(counted["n"].to_numpy(), 2**32 - 1)
     return frequencies
 
 
-def prefix_words(texts: list[bytes], hashes: _Hashes, frequencies: np.ndarray, similarity: float, least_words: int) -> dict[str, np.ndarray]:
-    """For the lines of ``texts``: parallel arrays of each prefix word and of its line."""
+def mixed_bits(hashes: np.ndarray) -> np.ndarray:
+    """Hashes mixed once more; their sum over different words stands for the set."""
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def line_prefixes(texts: list[bytes], hashes: _Hashes, frequencies: np.ndarray, similarity: float, least_words: int) -> dict[str, np.ndarray | pa.Array]:
+    """A row for each line of ``texts`` with enough words: its place, its set of words and the prefix of that set.
+
+    ``parity`` has 64 bits, each flipped by the words that hash to it: sets differ in at least as many
+    words as their parities in bits.  ``words`` lacks the ``alone`` first words of the prefix, which
+    occur once in all texts and so cannot be shared.
+    """
     lines = [t.split(b"\n") for t in texts]
     words = [line.split() for text in lines for line in text]
     flat = np.array([h for line in words for h in map(hashes.__getitem__, line)], np.uint64)
@@ -58,60 +86,83 @@ def prefix_words(texts: list[bytes], hashes: _Hashes, frequencies: np.ndarray, s
     flat, line, seen = flat[fresh], line[fresh], seen[fresh]
     size = np.bincount(line, minlength=len(words))
     start = np.cumsum(size) - size
-    mixed = flat * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(29)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed * np.uint64(0xBF58476D1CE4E5B9), dtype=np.uint64)))
-    line_set = sums[start + size] - sums[start]
-    place = np.arange(len(flat)) - start[line]
+    mixed = mixed_bits(flat)
     # Two sets this similar share a word within these first places of both.
     reach = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-    # A word that occurs once in all texts cannot be shared; first places stay, for they stand for the line.
-    kept = (place < reach[line]) & (size[line] >= least_words) & ((seen > 1) | (place == 0))
+    in_prefix = np.arange(len(flat)) - start[line] < reach[line]
+    long_enough = size >= max(1, least_words)
+    kept = in_prefix & (seen > 1) & long_enough[line]
+    chosen = np.flatnonzero(long_enough)
+    offsets = np.concatenate(([0], np.cumsum(np.bincount(line[kept], minlength=len(words))[chosen])))
     text = np.repeat(np.arange(len(texts)), [len(x) for x in lines])
-    number = np.arange(len(words)) - np.searchsorted(text, text)
-    at = line[kept]
-    return {"word": flat[kept].view(np.int64), "line_set": line_set.view(np.int64)[at], "size": size[at], "place": place[kept], "text": text[at], "line": number[at]}
-
-
-def _prefixes(docs: DataFrame, id_col: str, text_col: str, similarity: float, least_words: int) -> DataFrame:
-    frequencies = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs, text_col))
+    filled = np.flatnonzero(size)
+    line_set, parity = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
+    if len(filled):
+        line_set[filled] = np.add.reduceat(mixed, start[filled])
+        parity[filled] = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), start[filled])
+    return {
+        "text": text[chosen],
+        "line": (np.arange(len(words)) - np.searchsorted(text, text))[chosen],
+        "line_set": line_set.view(np.int64)[chosen],
+        "parity": parity.view(np.int64)[chosen],
+        "size": size[chosen],
+        "alone": np.bincount(line[in_prefix & (seen <= 1)], minlength=len(words))[chosen],
+        "words": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat[kept].view(np.int64))),
+    }
+
+
+LINE_COLUMNS = pa.schema(
+    [("id", pa.int64()), ("line", pa.int32()), ("line_set", pa.int64()), ("parity", pa.int64())]
+    + [("size", pa.int32()), ("alone", pa.int32()), ("words", pa.list_(pa.int64()))]
+)
+
+
+def _lines(texts: DataFrame, similarity: float, least_words: int) -> DataFrame:
+    frequencies = texts.sparkSession.sparkContext.broadcast(word_frequencies(texts))
     hashes = _Hashes()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(i, ROWS_AT_ONCE)
-                if len(hashes) > MOST_KEPT:
-                    hashes.clear()
-                found = prefix_words([t or b"" for t in part.column("text").to_pylist()], hashes, frequencies.value, similarity, least_words)
-                found["id"] = part.column("id").to_numpy(zero_copy_only=False)[found.pop("text")]
-                yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64() if k in ("word", "line_set", "id") else pa.int32()) for k, v in found.items()})
+        for part in _batched(batches, hashes):
+            found = line_prefixes([t or b"" for t in part.column("text").to_pylist()], hashes, frequencies.value, similarity, least_words)
+            found["id"] = part.column("id").to_numpy(zero_copy_only=False)[found.pop("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) for f in LINE_COLUMNS], schema=LINE_COLUMNS)
 
-    given = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return given.mapInArrow(read, "word long, line_set long, size int, place int, line int, id long")
+    return texts.mapInArrow(read, "id long, line int, line_set long, parity long, size int, alone int, words array<long>")
 
 
-def _words_of(text: Column, line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.get(F.split(text, "\n"), line), F.lit(WORD), F.lit(0)))
+def _different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text, asked in zip(batch.column("text"), batch.column("lines"), strict=True):
+            lines, rows = text.as_py().split(b"\n"), []
+            for a in asked.as_py():
+                words = list(set(lines[a["at"]["line"]].split())) if a["at"]["line"] < len(lines) else []
+                hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
+                # Another text under a repeated id has other words there.
+                if mixed_bits(hashes).sum(dtype=np.uint64).view(np.int64) == a["line_set"]:
+                    rows.append({**a, "words": words})
+            yield pa.RecordBatch.from_pylist(rows, WORD_COLUMNS)
 
 
-def similar_sets(prefixes: DataFrame, firsts: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
-    """``line_set, other, at, other_at``: pairs of at least ``similarity``, and where each was first seen.
+PLACE = pa.struct([("id", pa.int64()), ("line", pa.int32())])
+WORD_COLUMNS = pa.schema([("line_set", pa.int64()), ("at", PLACE), ("words", pa.list_(pa.binary()))])
 
-    ``firsts`` has ``line_set`` and ``at``.
-    """
-    entries = prefixes.select("word", "line_set", "size", "place").repartition("word").distinct()
+
+def similar_sets(sets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``line_set, other, at, other_at``: pairs of at least ``similarity``, and where each was first seen."""
+    entries = sets.select("line_set", "size", "parity", (F.col("size") - F.col("alone")).alias("rest"), F.posexplode("words").alias("i", "word"))
+    entries = entries.select("word", "line_set", "size", "parity", (F.col("rest") - F.col("i")).alias("rest"))
     a, b = entries.alias("a"), entries.alias("b")
-    shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    needed = F.lit(similarity / (1 + similarity)) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set")) & (shared >= needed))
-    pairs = pairs.where((F.col("a.size") >= similarity * F.col("b.size") - 1e-6) & (F.col("b.size") >= similarity * F.col("a.size") - 1e-6))
+    both_sizes = F.col("a.size") + F.col("b.size")
+    needed = F.lit(similarity / (1 + similarity)) * both_sizes - 1e-6
+    different = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    possible = (F.least("a.rest", "b.rest") >= needed) & (F.least("a.size", "b.size") >= needed) & (different <= both_sizes - 2 * needed)
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set")) & possible)
     pairs = stored(pairs.select(F.col("a.line_set"), F.col("b.line_set").alias("other")).distinct(), "line-pairs")
-    asked = pairs.select("line_set").union(pairs.select("other")).distinct().join(firsts, "line_set")
+    asked = pairs.select("line_set").union(pairs.select("other")).distinct().join(sets.select("line_set", "at"), "line_set")
     by_document = asked.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("line_set", "at")).alias("lines"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = texts.join(broadcast_if_small(by_document, MOST_BROADCAST_DOCUMENTS), "id").select("text", F.explode("lines").alias("l"))
-    words = stored(lines.select("l.*", _words_of(F.col("text"), F.col("l.at.line")).alias("words")), "line-words")
+    lines = texts.join(broadcast_if_small(stored(by_document, "asked-lines"), MOST_BROADCAST_DOCUMENTS), "id").select("text", "lines")
+    words = lines.mapInArrow(_different_words, "line_set long, at struct<id: long, line: int>, words array<binary>")
+    words = stored(words.dropDuplicates(["line_set"]), "line-words")
     others = words.select(F.col("line_set").alias("other"), F.col("at").alias("other_at"), F.col("words").alias("other_words"))
     both = pairs.join(words, "line_set").join(others, "other")
     common = F.size(F.array_intersect("words", "other_words"))
@@ -127,14 +178,17 @@ def repeated_lines(
     Jaccard similarity of their sets of words is ``similarity`` or more.  Lines of fewer than
     ``least_words`` different words never count, nor do null texts and rows without an id.
     """
-    prefixes = _prefixes(docs, id_col, text_col, similarity, least_words)
-    occurrences = stored(with_chunk(prefixes.where("place = 0").select("line_set", F.struct("id", "line").alias("at"))), "lines")
-    seen = stored(occurrences.groupBy("line_set").agg(F.min("at").alias("at"), F.count("*").alias("n")), "line-sets")
-    pairs = similar_sets(prefixes, seen.drop("n"), docs, similarity, id_col, text_col)
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+    texts = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    lines = stored(with_chunk(_lines(texts, similarity, least_words)), "lines")
+    same = [F.first(c).alias(c) for c in ("size", "parity", "alone", "words")]  # equal wherever the set is
+    sets = stored(lines.groupBy("line_set").agg(F.min(F.struct("id", "line")).alias("at"), F.count("*").alias("n"), *same), "line-sets")
+    pairs = similar_sets(sets, texts, similarity)
     linked = pairs.select("line_set", F.col("other_at").alias("at")).union(pairs.select(F.col("other").alias("line_set"), "at"))
-    again = seen.where("n > 1").drop("n")
+    again = sets.where("n > 1").select("line_set", "at")
     first = linked.union(again).groupBy("line_set").agg(F.min("at").alias("first"))
-    found = look_up(occurrences, first, ["line_set"]).where("first < at")
+    places = lines.select("chunk", "line_set", F.struct("id", "line").alias("at"))
+    found = look_up(places, first, ["line_set"]).where("first < at")
     return found.select(F.col("at.id").alias(id_col), F.col("at.line").alias("line"))
 
 

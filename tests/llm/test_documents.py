@@ -97,6 +97,25 @@ def test_repeated_lines_match_all_pairs(spark, small_root):
         assert cleaned[r.doc_id].text == "\n".join(x for i, x in enumerate(r.text.split("\n")) if i not in gone)
 
 
+def test_repeated_lines_near_the_threshold_under_repeated_ids(frame):
+    rng = np.random.default_rng(11)
+    centres = [[f"w{n}" for n in rng.choice(60, size, replace=False)] for size in (5, 6, 9, 10, 20, 30)]
+    rows = []
+    for n in range(120):  # made-up lines: each a centre with up to a fifth of its words replaced, shuffled
+        text = []
+        for _ in range(1 + n % 3):
+            words = list(centres[rng.integers(len(centres))])
+            for i in rng.integers(0, len(words), rng.integers(0, len(words) // 5 + 2)):
+                words[i] = f"w{rng.integers(60)}"
+            text.append(" ".join(rng.permutation(words)))
+        rows.append((n - n % 5 // 4, "\n".join(text), "web"))  # every fifth row repeats the id before it
+    lines = [((doc_id, i), frozenset(x.split())) for doc_id, text, _ in rows for i, x in enumerate(text.split("\n"))]
+    lines = [(at, words) for at, words in lines if len(words) >= 5]
+    expected = {at for at, words in lines if any(o < at and 10 * len(words & other) >= 8 * len(words | other) for o, other in lines)}
+    assert 20 < len(expected) < len(lines) - 20
+    assert {tuple(r) for r in line_dedup.repeated_lines(frame(rows)).collect()} == expected
+
+
 def test_repeated_lines_on_odd_rows(frame, odd_rows):
     found = {tuple(r) for r in line_dedup.repeated_lines(frame(odd_rows)).collect()}
     assert found == {(3, 0), (8, 0)}
