@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockmart.llm.stored import stored
+from blockmart.llm.stored import look_up, stored, with_chunk
 from blockmart.operators.sizing import broadcast_if_small
 
 MOST_BROADCAST_TOOLS = 10_000
@@ -18,25 +18,56 @@ KEY = ["conv_id", "call_id"]
 JSON_TYPES = {"BIGINT": "integer", "DOUBLE": "number", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
+def chain_starts(single: DataFrame) -> DataFrame:
+    """``conv_id, call_id, start, steps``: where the chain of uses behind a call starts, and how far back.
+
+    ``single`` has the calls that use exactly one other, ``used``.  Each round doubles how far back a
+    call sees, so a chain takes as many rounds as its length has binary digits.  Calls whose chain runs
+    in a circle are missing.
+    """
+    chains = stored(single.select(*KEY, F.col("used").alias("start"), F.lit(1).cast("long").alias("steps"), F.lit(True).alias("open")), "chains")
+    seen, most = 1, 2 * chains.count()
+    while seen <= most and not chains.where("open").isEmpty():
+        before = chains.select("conv_id", F.col("call_id").alias("start"), F.col("start").alias("earlier"), F.col("steps").alias("more"))
+        moved = chains.where("open").join(before, ["conv_id", "start"], "left").select(
+            *KEY,
+            F.coalesce("earlier", "start").alias("start"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("earlier").isNotNull().alias("open"),
+        )
+        chains = stored(chains.where("not open").union(moved), "chains")
+        seen *= 2
+    return chains.where("not open").drop("open")
+
+
 def ordered_levels(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, level``: one more than the highest level among the calls that a call uses.
 
     Uses of calls that don't exist are left out.  Calls on a circle, and those that use them, have no
-    level and are missing.  Takes as many rounds as the longest chain of uses.
+    level and are missing.  Chains of calls that use one other each are followed at once; the rounds
+    are as many as the most calls with several uses that build on each other.
     """
     known = calls.select(*KEY).distinct()
     uses = calls.select(*KEY, F.explode("uses").alias("used")).distinct()
     uses = stored(uses.join(known.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_semi"), "uses")
-    open_calls = uses.groupBy(*KEY).agg(F.count("*").alias("waits"))
-    ready = stored(known.join(open_calls, KEY, "left_anti").withColumn("level", F.lit(0)), "levels")
-    levels, level = ready, 0
+    counts = stored(uses.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("used").alias("used")), "use-counts")
+    chains = stored(with_chunk(chain_starts(counts.where("n = 1"))), "chain-starts")
+    ready = stored(known.join(counts, KEY, "left_anti").withColumn("level", F.lit(0).cast("long")), "levels")
+    levels = ready
+    behind = chains.select("conv_id", F.col("call_id").alias("used"), "start", "steps")
+    waiting = uses.join(counts.where("n > 1").select(*KEY), KEY, "left_semi").join(behind, ["conv_id", "used"], "left").select(
+        *KEY, F.coalesce("start", "used").alias("start"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps"), F.lit(None).cast("long").alias("level")
+    )
     while not ready.isEmpty():
-        level += 1
-        met = uses.join(levels.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"])
-        full = met.groupBy(*KEY).agg(F.count("*").alias("waits")).join(open_calls, [*KEY, "waits"]).select(*KEY)
-        ready = stored(full.join(levels, KEY, "left_anti").withColumn("level", F.lit(level)), "levels")
+        new = ready.select("conv_id", F.col("call_id").alias("start"), F.col("level").alias("start_level"))
+        level = F.coalesce("level", F.col("start_level") + F.col("steps")).alias("level")
+        told = stored(waiting.join(new, ["conv_id", "start"], "left").select(*KEY, "start", "steps", level), "waiting")
+        full = told.groupBy(*KEY).agg(F.max("level").alias("level"), F.count("*").alias("n"), F.count("level").alias("met"))
+        ready = stored(full.where("met = n").select(*KEY, "level"), "levels")
+        waiting = told.join(ready, KEY, "left_anti")
         levels = levels.union(ready)
-    return levels
+    followed = look_up(chains, levels.withColumnRenamed("call_id", "start"), ["conv_id", "start"]).where("level is not null")
+    return levels.union(followed.select(*KEY, (F.col("level") + F.col("steps")).alias("level")))
 
 
 def _type_name(value: str) -> str:

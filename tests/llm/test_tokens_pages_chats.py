@@ -139,6 +139,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert message == '{"arguments":{"n":1.5,"q":"x"},"id":"a","name":"s","result":"ok"}'
 
 
+def test_levels_of_long_chains_branches_and_circles(spark):
+    rng = np.random.default_rng(2)
+    uses = {n: [n - 1] for n in range(1, 70)} | {0: []}  # made-up calls: a chain, branches on it, a circle with a tail
+    uses |= {n: sorted({int(u) for u in rng.integers(0, n, rng.integers(0, 4))}) for n in range(70, 130)}
+    uses |= {200: [202], 201: [200], 202: [201], 203: [202], 204: [203, 5]}
+    level = {}
+    for n in range(130):
+        level[n] = 1 + max((level[u] for u in uses[n]), default=-1)
+    calls = spark.createDataFrame([(1, str(n), [str(u) for u in used]) for n, used in uses.items()], "conv_id long, call_id string, uses array<string>")
+    assert {int(r.call_id): r.level for r in tool_calls.ordered_levels(calls).collect()} == level
+    assert tool_calls.ordered_levels(calls.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_archives_of_empty_and_null_tables(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
