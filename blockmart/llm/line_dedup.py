@@ -170,13 +170,13 @@ def similar_sets(sets: DataFrame, texts: DataFrame, similarity: float) -> DataFr
 
 
 def repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, similarity: float = 0.8, least_words: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id_col, line``: the lines, counted from 0, that resemble an earlier one.
 
     Earlier means a smaller id, or the same id and a smaller line number.  Lines are alike when the
     Jaccard similarity of their sets of words is ``similarity`` or more.  Lines of fewer than
-    ``least_words`` different words never count, nor do null texts and rows without an id.
+    ``least_words`` different words never count, nor do blank lines, null texts and rows without an id.
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     texts = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -192,7 +192,7 @@ def repeated_lines(
     return found.select(F.col("at.id").alias(id_col), F.col("at.line").alias("line"))
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines of ``repeated_lines``; their numbers are in the array ``removed_lines``."""
     found = repeated_lines(docs, similarity, least_words, id_col, text_col).select(F.col(id_col).alias("id"), "line")
     removed = found.distinct().groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("gone"))

@@ -73,4 +73,4 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """The documents without lines that resemble an earlier line anywhere."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    return line_dedup.drop_repeated_lines(documents, similarity=0.8, least_words=5)
+    return line_dedup.drop_repeated_lines(documents, similarity=0.8, least_words=1)

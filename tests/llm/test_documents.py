@@ -81,17 +81,18 @@ def test_near_duplicates_on_odd_rows(frame, odd_rows):
     assert simhash.drop_near_duplicates(frame(odd_rows)).count() == len(odd_rows) - 4
 
 
-def test_repeated_lines_match_all_pairs(spark, small_root):
+@pytest.mark.parametrize("least_words", [1, 5])
+def test_repeated_lines_match_all_pairs(spark, small_root, least_words):
     docs = documents(spark, small_root).where("doc_id < 60")
     lines = sorted(
         ((r.doc_id, i), frozenset(x.encode().split())) for r in docs.collect() for i, x in enumerate((r.text or "").split("\n"))
     )
-    lines = [(at, words) for at, words in lines if len(words) >= 5]
+    lines = [(at, words) for at, words in lines if len(words) >= least_words]
     expected = [
         at for n, (at, words) in enumerate(lines) if any(len(words & other) >= 0.8 * len(words | other) for _, other in lines[:n])
     ]
-    assert sorted(tuple(r) for r in line_dedup.repeated_lines(docs).collect()) == expected
-    cleaned = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert sorted(tuple(r) for r in line_dedup.repeated_lines(docs, least_words=least_words).collect()) == expected
+    cleaned = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, least_words=least_words).collect()}
     for r in docs.collect():
         gone = {line for doc_id, line in expected if doc_id == r.doc_id}
         assert cleaned[r.doc_id].text == "\n".join(x for i, x in enumerate(r.text.split("\n")) if i not in gone)
@@ -99,7 +100,7 @@ def test_repeated_lines_match_all_pairs(spark, small_root):
 
 def test_repeated_lines_near_the_threshold_under_repeated_ids(frame):
     rng = np.random.default_rng(11)
-    centres = [[f"w{n}" for n in rng.choice(60, size, replace=False)] for size in (5, 6, 9, 10, 20, 30)]
+    centres = [[f"w{n}" for n in rng.choice(60, size, replace=False)] for size in (1, 2, 3, 4, 5, 6, 9, 10, 20, 30)]
     rows = []
     for n in range(120):  # made-up lines: each a centre with up to a fifth of its words replaced, shuffled
         text = []
@@ -110,12 +111,17 @@ def test_repeated_lines_near_the_threshold_under_repeated_ids(frame):
             text.append(" ".join(rng.permutation(words)))
         rows.append((n - n % 5 // 4, "\n".join(text), "web"))  # every fifth row repeats the id before it
     lines = [((doc_id, i), frozenset(x.split())) for doc_id, text, _ in rows for i, x in enumerate(text.split("\n"))]
-    lines = [(at, words) for at, words in lines if len(words) >= 5]
     expected = {at for at, words in lines if any(o < at and 10 * len(words & other) >= 8 * len(words | other) for o, other in lines)}
     assert 20 < len(expected) < len(lines) - 20
     assert {tuple(r) for r in line_dedup.repeated_lines(frame(rows)).collect()} == expected
 
 
+def test_repeated_short_lines_go(frame):
+    rows = [(1, "Read more\n\nno no no no no no", "a"), (2, "Read more\n\nRead less", "a"), (3, "no no no no no no\none two three four", "b"), (4, "one two three four five", "b")]
+    cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(rows)).collect()}
+    assert cleaned == {1: rows[0][1], 2: "\nRead less", 3: "one two three four", 4: ""}
+
+
 def test_repeated_lines_on_odd_rows(frame, odd_rows):
     found = {tuple(r) for r in line_dedup.repeated_lines(frame(odd_rows)).collect()}
     assert found == {(3, 0), (8, 0)}
