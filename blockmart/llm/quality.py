@@ -160,12 +160,18 @@ def _example(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([(pattern_number(votes(t or b"")), features(t or b"").tobytes()) for t in texts], columns=["pattern", "features"])
 
 
-def fit_quality(docs: DataFrame, text_col: str = "text", most_examples: int = 8000) -> QualityModel:
+def sampled(docs: DataFrame, share: float, id_col: str, text_col: str) -> DataFrame:
+    """About ``share`` of the rows, the same in every run; copies of a text are thinned like other rows."""
+    return docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(2**30)) < int(share * 2**30))
+
+
+def fit_quality(docs: DataFrame, text_col: str = "text", most_examples: int = 8000, id_col: str = "doc_id") -> QualityModel:
     """Learn from ``docs`` themselves.
 
-    The label model counts the votes on all texts.  The scorer learns from at most about
-    ``most_examples`` of them, chosen by a hash of the text so that reruns agree.
+    The label model counts the votes on all texts that have words.  The scorer learns from at most about
+    ``most_examples`` of them, chosen by a hash of id and text so that reruns agree.
     """
+    docs = docs.where(F.col(text_col).cast("string").rlike(r"\S"))
     text = F.col(text_col).cast("binary")
     by_pattern = docs.select(F.pandas_udf(_pattern, "int")(text).alias("pattern")).groupBy("pattern").count().collect()
     counts = np.zeros(3 ** len(HEURISTICS))
@@ -173,7 +179,7 @@ def fit_quality(docs: DataFrame, text_col: str = "text", most_examples: int = 80
         counts[pattern] = n
     posterior, accuracy = label_model(counts)
     share = min(1.0, most_examples / max(1.0, counts.sum()))
-    chosen = docs.where(F.pmod(F.xxhash64(F.col(text_col)), F.lit(2**30)) < int(share * 2**30))
+    chosen = sampled(docs, share, id_col, text_col)
     example = F.pandas_udf(_example, "pattern int, features binary")
     examples = chosen.select(example(text).alias("e")).select("e.*").limit(2 * most_examples).collect()
     if not examples:
@@ -185,12 +191,12 @@ def fit_quality(docs: DataFrame, text_col: str = "text", most_examples: int = 80
 
 def scored(docs: DataFrame, least_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, label_posterior, score, kept`` for every row, judged by a model learnt from ``docs``."""
-    model = fit_quality(docs, text_col)
+    model = fit_quality(docs, text_col, id_col=id_col)
     judged = docs.select(F.col(id_col), model.judge(F.col(text_col)).alias("j")).select(id_col, "j.*")
     return judged.withColumn("kept", F.col("score") >= least_score)
 
 
-def keep_good(docs: DataFrame, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, least_score: float = 0.5, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that score at least ``least_score``, unchanged."""
-    model = fit_quality(docs, text_col)
+    model = fit_quality(docs, text_col, id_col=id_col)
     return docs.where(model.judge(F.col(text_col))["score"] >= least_score)

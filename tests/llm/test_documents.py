@@ -159,6 +159,20 @@ def test_quality_agrees_with_labels_it_has_not_seen(spark, data_dir):
     assert judged[judged.quality == 1].kept.mean() > 0.995
 
 
+def test_quality_is_learnt_from_texts_among_many_nulls(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    docs = documents(spark, root).select("doc_id", "text")
+    nulls = spark.range(10**6, 10**6 + 20_000).selectExpr("id as doc_id", "cast(null as string) as text")
+    model = quality.fit_quality(nulls.union(docs), most_examples=1000)
+    judged = docs.select("doc_id", model.judge(docs.text)["score"].alias("score")).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").toPandas()
+    assert ((judged.score >= 0.5) == (judged.quality == 1)).mean() > 0.95
+
+
+def test_copies_are_sampled_like_other_rows(frame):
+    rows = [(i, "the same text in every row", "a") for i in range(2000)]
+    assert 120 < quality.sampled(frame(rows), 0.1, "doc_id", "text").count() < 280
+
+
 def test_quality_of_odd_rows(frame, odd_rows):
     judged = {r.doc_id: r.score for r in quality.scored(frame(odd_rows)).collect() if r.doc_id}
     assert judged[4] == judged[5] == judged[6] == 0
