@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockmart.llm.components import components
@@ -171,6 +171,11 @@ def hamming_links(fingerprints: DataFrame, bits: int) -> DataFrame:
     return dealt.groupBy("shard").applyInPandas(link, "a long, b long").distinct()
 
 
+def as_digits(value: Column) -> Column:
+    """A fingerprint as 16 hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -192,7 +197,7 @@ def near_duplicates(
     found = look_up(rows, answers, ["fingerprint"])
     return found.select(
         F.col("id").alias(id_col),
-        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        as_digits(F.col("fingerprint")).alias("fingerprint"),
         F.coalesce("component", "id").alias("component_id"),
     )
 
@@ -202,9 +207,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` whose id names their component, with all their columns: one of each group.
 
-    Rows that share that id stay together; rows without an id stay.
+    Rows of a group that share that id stay together; rows without an id stay.
     """
-    found = near_duplicates(docs, shingle_words, bits, id_col, text_col)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
+    found = near_duplicates(docs, shingle_words, bits, id_col, text_col).where(F.col(id_col).isNotNull())
+    found = found.select(F.col(id_col).alias("id"), "fingerprint", (F.col(id_col) == F.col("component_id")).alias("stays"))
+    judged = found.groupBy("id").agg(F.bool_or("stays").alias("some"), F.bool_and("stays").alias("all"))
+    judged = stored(judged.where("not all"), "judged-ids")
     wrapped = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"))
-    return wrapped.join(dropped, "id", "left_anti").select("doc.*")
+    kept = wrapped.join(judged.select("id"), "id", "left_anti").select("doc.*")
+    mixed = judged.where("some").select("id")
+    if mixed.isEmpty():
+        return kept
+
+    @F.pandas_udf("long")
+    def own(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(shingle_hashes(t or b"", shingle_words)) for t in texts], dtype="int64")
+
+    # Different texts share these ids, so their fingerprints tell which of them stay.
+    text = F.col("doc").getField(text_col).cast("binary")
+    unclear = wrapped.join(mixed, "id", "left_semi").withColumn("fingerprint", as_digits(own(text)))
+    staying = found.where("stays").join(mixed, "id", "left_semi").select("id", "fingerprint").distinct()
+    return kept.union(unclear.join(staying, ["id", "fingerprint"], "left_semi").select("doc.*"))

@@ -81,6 +81,14 @@ def test_near_duplicates_on_odd_rows(frame, odd_rows):
     assert simhash.drop_near_duplicates(frame(odd_rows)).count() == len(odd_rows) - 4
 
 
+def test_near_duplicates_under_repeated_ids_are_judged_by_their_own_text(frame):
+    one, other = "the cat sat on the mat today", "a wholly different line about boats and rivers"
+    rows = [(1, one, "a"), (5, one, "a"), (5, other, "b"), (9, other, "b"), (9, one, "b"), (None, one, "b")]
+    kept = simhash.drop_near_duplicates(frame(rows))
+    assert kept.columns == frame(rows).columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, one), (1, one), (5, other)]
+
+
 @pytest.mark.parametrize("least_words", [1, 5])
 def test_repeated_lines_match_all_pairs(spark, small_root, least_words):
     docs = documents(spark, small_root).where("doc_id < 60")
