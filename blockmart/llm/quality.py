@@ -30,7 +30,11 @@ UPPER = np.zeros(256, bool)
 UPPER[ord("A") : ord("Z") + 1] = True
 LETTER = UPPER.copy()
 LETTER[ord("a") : ord("z") + 1] = True
-LETTER[128:] = True
+LETTER[0xC0:] = True  # the first byte of each character outside ASCII
+#: Characters of Greek, Cyrillic and all later scripts start with this byte or a higher one.
+OTHER_SCRIPTS = 0xCD
+#: Likewise for the scripts that set no spaces between words, such as Thai, Chinese and Japanese.
+UNSPACED_SCRIPTS = 0xE0
 SYMBOL = np.zeros(256, bool)
 SYMBOL[[*b"#$%&*+/<=>@\\^_`{|}~!"]] = True
 
@@ -56,6 +60,8 @@ def votes(text: bytes) -> list[int]:
     length = letters / max(1, len(words))
     common = sum(map(FUNCTION_WORDS.__contains__, words)) / max(1, len(words))
     long_enough = len(words) >= 20
+    latin = 2 * counts[OTHER_SCRIPTS:].sum() < letters
+    spaced = 2 * counts[UNSPACED_SCRIPTS:].sum() < letters
     if len(words) < 8:  # too little to tell
         return [0] * len(HEURISTICS)
     return [
@@ -63,8 +69,8 @@ def votes(text: bytes) -> list[int]:
         _vote(counts[UPPER].sum() / max(1, letters), 0.25, 0.08),
         _vote(same_words, 0.2, 0.05),
         _vote(same_lines, 0.3, 0.05) if text.count(b"\n") >= 4 else 0,
-        _vote(-common, -0.01, -0.1) if long_enough else 0,
-        _vote(abs(length - 6), 5, 3.5) if long_enough else 0,
+        _vote(-common, -0.01, -0.1) if long_enough and latin else 0,
+        _vote(abs(length - 6), 5, 3.5) if long_enough and spaced else 0,
     ]
 
 

@@ -181,6 +181,18 @@ def test_copies_are_sampled_like_other_rows(frame):
     assert 120 < quality.sampled(frame(rows), 0.1, "doc_id", "text").count() < 280
 
 
+@pytest.mark.parametrize(
+    "sentence",  # made up for the test
+    [
+        "Вчера вечером мы долго гуляли по старому городу и разговаривали о новых книгах",
+        "Χθες το βράδυ περπατήσαμε στην παλιά πόλη και μιλήσαμε για καινούργια βιβλία",
+        "昨日の夜は古い町を長い間歩きながら、 新しい本について友達と話しました。 とても楽しい時間でした。",
+    ],
+)
+def test_no_heuristic_calls_clean_text_in_other_scripts_poor(sentence):
+    assert min(quality.votes(" ".join([sentence] * 8).encode())) >= 0
+
+
 def test_quality_of_odd_rows(frame, odd_rows):
     judged = {r.doc_id: r.score for r in quality.scored(frame(odd_rows)).collect() if r.doc_id}
     assert judged[4] == judged[5] == judged[6] == 0
