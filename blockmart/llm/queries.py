@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockmart.llm import bpe, exact_dedup, line_dedup, mixing, quality, simhash, token_files, warc
+from blockmart.llm import alignment, bpe, exact_dedup, filter_audit, line_dedup, mixing, packing, quality, simhash, token_files, warc
+from blockmart.llm.checksums import with_checksums
 from blockmart.sources.tables import read_table
 from blockmart.sources.workspace import run_folder
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 WORD_LEVEL_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+END_OF_PACKED_DOCUMENT = 1
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +77,27 @@ def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """The documents without lines that resemble an earlier line anywhere."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents, similarity=0.8, least_words=1)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes per language, at each step of every order of the filters."""
+    failures = filter_audit.text_failures(read_table(spark, root, "documents"))
+    return filter_audit.audit_filters(filter_audit.with_labels(failures, read_table(spark, root, "labels")))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 token ids, with the piece's checksum."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(documents, tokenizer_file(WORD_LEVEL_FILE))
+    ended = encoded.withColumn("ids", F.array_append("ids", F.lit(END_OF_PACKED_DOCUMENT)))
+    pieces = packing.packed(ended, capacity=2048)
+    return with_checksums(pieces).select(
+        "doc.doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the byte-level tokenizer's tokens of each document align with the sentence-piece model's."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    texts = alignment.aligned(documents, tokenizer_file(BYTE_LEVEL_FILE), tokenizer_file(PIECE_FILE))
+    return alignment.alignment_report(texts)
