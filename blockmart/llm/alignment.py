@@ -35,6 +35,9 @@ from blockmart.llm.stored import stored, with_chunk
 from blockmart.sources.workspace import run_folder
 
 ROWS_AT_ONCE = 256
+#: Encodings take far more memory than their ids, so new chunks are aligned a few at a time.
+CHUNKS_AT_ONCE = 4096
+MOST_KEPT = 250_000
 UNFAITHFUL = -(2**31)
 B_IDS = 1 << 31
 REPORT_DDL = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -82,12 +85,16 @@ class Aligner:
         self.sizes_a, self.sizes_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.bytes_a, self.bytes_b))
         if any(re.search(r"[^ ] |\n.|.\n", p.decode()) for i, p in enumerate(self.bytes_b) if not self.b.is_byte(i)):
             raise ValueError("this model has pieces that cross words or lines")
-        self.table = ChunkTable(self._align)
+        self.table = ChunkTable(self._align_all, MOST_KEPT)
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _align_all(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self._align(chunks[i : i + CHUNKS_AT_ONCE]) for i in range(0, len(chunks), CHUNKS_AT_ONCE)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([n for _, n in parts])
+
     def _align(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found_a = [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
         # The model puts a space before a text: it becomes a piece of its own before a line break.
