@@ -37,7 +37,7 @@ from blockmart.sources.workspace import run_folder
 ROWS_AT_ONCE = 256
 #: Encodings take far more memory than their ids, so new chunks are aligned a few at a time.
 CHUNKS_AT_ONCE = 4096
-MOST_KEPT = 250_000
+MOST_KEPT = 600_000
 UNFAITHFUL = -(2**31)
 B_IDS = 1 << 31
 REPORT_DDL = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -183,9 +183,10 @@ def _tallies(texts: DataFrame) -> DataFrame:
             chunks = batch.column(0).to_numpy(zero_copy_only=False)
             starts = np.flatnonzero(np.diff(chunks, prepend=-1)).tolist()
             for first, end in zip(starts, [*starts[1:], len(chunks)]):
-                flat, _, ends = _links(batch.column(1).slice(first, end - first))
-                pairs, n = np.unique(_linked_pairs(flat, ends), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), chunks[first], np.int32)), pa.array(pairs), pa.array(n)], ["chunk", "pair", "n"])
+                for i in range(first, end, ROWS_AT_ONCE):
+                    flat, _, ends = _links(batch.column(1).slice(i, min(ROWS_AT_ONCE, end - i)))
+                    pairs, n = np.unique(_linked_pairs(flat, ends), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), chunks[i], np.int32)), pa.array(pairs), pa.array(n)], ["chunk", "pair", "n"])
 
     found = texts.select("chunk", "aligned").mapInArrow(counted, "chunk int, pair long, n long")
     return found.groupBy("chunk", "pair").agg(F.sum("n").alias("n"))
