@@ -37,7 +37,7 @@ from blockmart.sources.workspace import run_folder
 ROWS_AT_ONCE = 256
 #: Encodings take far more memory than their ids, so new chunks are aligned a few at a time.
 CHUNKS_AT_ONCE = 4096
-MOST_KEPT = 600_000
+MOST_KEPT = 400_000
 UNFAITHFUL = -(2**31)
 B_IDS = 1 << 31
 REPORT_DDL = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -179,6 +179,7 @@ def _tallies(texts: DataFrame) -> DataFrame:
     """``chunk, pair, n``: the links of each chunk of stored rows, counted before they leave their task."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _loaded.cache_clear()  # the worker may still hold the chunks that it has aligned
         for batch in batches:
             chunks = batch.column(0).to_numpy(zero_copy_only=False)
             starts = np.flatnonzero(np.diff(chunks, prepend=-1)).tolist()
