@@ -12,8 +12,10 @@ the second as ``-1 - b``, group after group, the first tokenizer's ids before th
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import dataset
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -37,7 +39,7 @@ from blockmart.sources.workspace import run_folder
 ROWS_AT_ONCE = 256
 #: Encodings take far more memory than their ids, so new chunks are aligned a few at a time.
 CHUNKS_AT_ONCE = 4096
-MOST_KEPT = 400_000
+MOST_KEPT = 500_000
 UNFAITHFUL = -(2**31)
 B_IDS = 1 << 31
 REPORT_DDL = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -132,9 +134,22 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def _loaded(description: str, model: bytes) -> Aligner:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
     return Aligner(description, model)
 
 
+@contextlib.contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Whole texts and their ids are long rows: send few of them to Python at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(2 * ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def aligned(docs: DataFrame, tokenizer_file: str, model_file: str, text_col: str = "text", out_col: str = "aligned") -> DataFrame:
     """``docs`` with ``text_col`` replaced by ``out_col``, the text's aligned ids (see the module's text).
 
@@ -223,9 +238,11 @@ def alignment_report(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     Each chunk of stored rows gets the counts of its own pairs as files, which the tasks read chunk by
     chunk: no task holds the counts of the whole table, and no text is shuffled.
     """
-    texts = stored(with_chunk(texts.select(F.col(id_col).alias("id"), "aligned")), "aligned")
-    tallies = stored(_tallies(texts), "link-tallies")
-    folder = run_folder(texts.sparkSession, "llm-link-counts")
+    spark = texts.sparkSession
+    with _small_batches(spark):
+        texts = stored(with_chunk(texts.select(F.col(id_col).alias("id"), "aligned")), "aligned")
+        tallies = stored(_tallies(texts), "link-tallies")
+    folder = run_folder(spark, "llm-link-counts")
     answers = tallies.select("chunk", "pair").join(stored(link_counts(tallies), "link-counts"), "pair")
     answers.repartition("chunk").write.partitionBy("chunk").parquet(folder)
 
@@ -265,4 +282,5 @@ def alignment_report(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     schema = texts.select(F.col("id").alias(id_col), *(F.lit(None).cast(t).alias(n) for n, t in (c.split() for c in REPORT_DDL.split(", ")))).schema
     names = schema.names
-    return texts.select("id", "aligned", "chunk").mapInArrow(report, schema)
+    with _small_batches(spark):
+        return stored(texts.select("id", "aligned", "chunk").mapInArrow(report, schema), "alignment-report")
