@@ -227,7 +227,8 @@ def uint256_token_ids(logs: DataFrame) -> DataFrame:
 MATCH_SELECTOR = "ab834bab"  # atomicMatch_ of the order-matching exchange
 MATCH_ADDRESSES = 14
 MATCH_UINTS = 18
-CALLDATA_BUY_LENGTH_WORD = 40  # after addrs[14], uints[18] and the eight fee/side/kind/how flags
+MATCH_FLAGS = 8  # fee method, side, kind and how-to-call of both orders
+MATCH_HEAD = MATCH_ADDRESSES + MATCH_UINTS + MATCH_FLAGS
 
 
 def decode_match_calls_from_traces(
@@ -236,51 +237,54 @@ def decode_match_calls_from_traces(
     transactions: DataFrame | None = None,
     config: ChainConfig = DEFAULT,
 ) -> DataFrame:
-    """Order-match calls to the exchanges, decoded from trace inputs into the exchange call table shape.
-
-    The call arguments are 32-byte words: fourteen addresses, eighteen
-    unsigned integers (exact decimal text), eight flag words, then the byte
-    length of the buy-side call data followed by those bytes, as the exports
-    land them.  A call succeeds when its trace did and, if its transaction
-    landed, the transaction did too (a reverted transaction reverts every call).
+    """Order-match calls decoded from trace inputs into the exchange call table shape.
+
+    The call arguments are 32-byte words: fourteen addresses, eighteen unsigned integers (exact decimal
+    text) and eight flag words; then the buy side's and the sell side's call data, each as a length word
+    and that many bytes.  Inputs of any other length are no match calls.  The first address names the
+    exchange, whatever contract was called: a forwarding contract passes on the same input.  A call
+    succeeds when its trace did and, if its transaction landed, the transaction did too (a reverted
+    transaction reverts every call).
     """
     versions = F.create_map(
         *[x for i, a in enumerate(config.exchanges) for x in (F.lit(a), F.lit(i + 1))]
     )
+
+    def arg_word(i: int) -> Column:
+        return F.substring("args", 1 + 64 * i, 64)
+
+    def length_at(digit: Column) -> Column:
+        """Hex digits of the byte string whose length word starts at a digit; null if it can't fit."""
+        length = small_uint(F.substr("args", digit.cast("int"), F.lit(64)))
+        return F.when(length <= F.length("args"), 2 * length)
+
     calls = (
-        traces.where(
-            F.lower("to_address").isin(*config.exchanges)
-            & (F.substring(F.lower("input"), 3, 8) == MATCH_SELECTOR)
-        )
+        traces.where((F.col("trace_type") == "call") & (F.lower(F.substring("input", 1, 10)) == "0x" + MATCH_SELECTOR))
         .select(
             F.lower("transaction_hash").alias("call_tx_hash"),
             F.col("trace_address").alias("call_trace_address"),
             F.col("block_number").alias("call_block_number"),
             (F.col("status") == 1).alias("call_success"),
-            F.element_at(versions, F.lower("to_address")).alias("exchange_version"),
             F.substring(F.lower("input"), 11, 1 << 30).alias("args"),
             "dt",
         )
+        .withColumn("exchange", F.concat(F.lit("0x"), F.substring("args", 25, 40)))
+        .where(F.col("exchange").isin(*config.exchanges))
+        .withColumn("buy_digits", length_at(F.lit(1 + 64 * MATCH_HEAD)))
+        .withColumn("sell_digits", length_at(F.lit(1 + 64 * (MATCH_HEAD + 1)) + F.col("buy_digits")))
+        .where(F.length("args") == 64 * (MATCH_HEAD + 2) + F.col("buy_digits") + F.col("sell_digits"))
         .dropDuplicates(["call_tx_hash", "call_trace_address"])
     )
-
-    def arg_word(i: int):
-        return F.substring("args", 1 + 64 * i, 64)
-
-    length = small_uint(arg_word(CALLDATA_BUY_LENGTH_WORD))
-    fits = length * 2 <= F.length("args")
-    calldata = F.when(
-        fits, F.unhex(F.substring("args", 64 * (CALLDATA_BUY_LENGTH_WORD + 1) + 1, length.cast("int") * 2))
-    )
+    buy = F.substr("args", F.lit(1 + 64 * (MATCH_HEAD + 1)), F.col("buy_digits").cast("int"))
     decoded = calls.select(
-        "exchange_version",
+        F.element_at(versions, F.col("exchange")).alias("exchange_version"),
         "call_tx_hash",
         "call_trace_address",
         "call_block_number",
         "call_success",
         F.array(*[F.concat(F.lit("0x"), F.substring(arg_word(i), 25, 40)) for i in range(MATCH_ADDRESSES)]).alias("addrs"),
         F.array(*[uint256_text(arg_word(MATCH_ADDRESSES + i)) for i in range(MATCH_UINTS)]).alias("uints"),
-        calldata.alias("calldata_buy"),
+        F.unhex(buy).alias("calldata_buy"),
         "dt",
     )
     if transactions is not None:

@@ -293,3 +293,10 @@ def wallet_labels(*label_frames: DataFrame) -> DataFrame:
     for f in label_frames[1:]:
         out = out.unionByName(f.select(*LABEL_COLUMNS))
     return out
+
+
+def label_churn(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Labels that only one of two builds holds: ``change`` is 'entered' or 'left'."""
+    key = ["address", "label"]
+    left = previous.join(current, key, "left_anti").select(*LABEL_COLUMNS, F.lit("left").alias("change"))
+    return current.join(previous, key, "left_anti").select(*LABEL_COLUMNS, F.lit("entered").alias("change")).union(left)

@@ -132,15 +132,19 @@ def floor_price_forecast(floors: DataFrame) -> DataFrame:
     """Next-day floor per collection from a linear model over recent floors.
 
     Fitted on every (collection, day) whose next trading day is the next calendar day;
-    applied to each collection's latest day.  Returns
+    applied to each collection's latest day.  Where no collection traded on two days in a row, the last
+    floor is the forecast.  Returns
     ``nft_contract_address, last_day, last_floor_eth, forecast_day, forecast_floor_eth``.
     """
     feats = floor_features(floors)
     assembler = VectorAssembler(inputCols=FLOOR_FEATURES, outputCol="features")
     train = assembler.transform(feats.where(F.col("next_floor").isNotNull() & (F.datediff("next_day", "day") == 1)))
-    model = LinearRegression(featuresCol="features", labelCol="next_floor", regParam=0.01).fit(train)
     latest = feats.where(F.col("next_day").isNull())
-    scored = model.transform(assembler.transform(latest))
+    if train.isEmpty():
+        scored = latest.withColumn("prediction", F.col("floor_eth"))
+    else:
+        model = LinearRegression(featuresCol="features", labelCol="next_floor", regParam=0.01).fit(train)
+        scored = model.transform(assembler.transform(latest))
     return scored.select(
         "nft_contract_address",
         F.col("day").alias("last_day"),

@@ -157,10 +157,9 @@ def collection_daily_stats(trades: DataFrame) -> DataFrame:
         F.count_distinct("buyer").alias("buyers"),
         F.count_distinct("seller").alias("sellers"),
     )
-    floors = daily_floor_prices(trades).select(
-        "nft_contract_address", F.col("day").alias("dt"), "floor_eth"
-    )
-    return stats.join(floors, ["nft_contract_address", "dt"], "left")
+    floors = daily_floor_prices(trades).select(F.col("nft_contract_address").alias("collection"), "day", "floor_eth")
+    same = F.col("nft_contract_address").eqNullSafe(F.col("collection")) & (F.col("dt") == F.col("day"))
+    return stats.join(floors, same, "left").drop("collection", "day")
 
 
 def approx_distinct_buyers(trades: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockmart.operators.market import latest_by
@@ -48,6 +48,30 @@ def latest_token_metadata(metadata: DataFrame) -> DataFrame:
     )
 
 
+def token_metadata_history(metadata: DataFrame) -> DataFrame:
+    """Every version of each token's metadata with the time it was valid.
+
+    A version is a run of syncs with the same name, URI and attributes; ``valid_to`` is where the next one
+    begins, null for the current one.  Of syncs at the same time only the greatest by attributes, URI and
+    name counts, nulls last.
+    """
+    content = ["attributes", "token_uri", "name"]
+    token = ["contract_address", "token_id"]
+    syncs = metadata.groupBy(F.lower("token_address").alias("contract_address"), "token_id", "synced_at").agg(
+        F.max(F.struct(*content)).alias("content")
+    )
+    in_time = Window.partitionBy(*token).orderBy("synced_at")
+    fresh = ~F.col("content").eqNullSafe(F.lag("content").over(in_time))
+    numbered = syncs.withColumn("fresh", fresh.cast("int")).withColumn("version", F.sum("fresh").over(in_time).cast("int"))
+    versions = numbered.groupBy(*token, "version").agg(
+        F.min("synced_at").alias("valid_from"), F.min_by("content", "synced_at").alias("content"), F.count("*").alias("syncs")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy(*token).orderBy("version"))
+    return versions.select(
+        *token, "version", "valid_from", until.alias("valid_to"), "content.name", "content.token_uri", "content.attributes", "syncs"
+    )
+
+
 def metadata_traits(latest: DataFrame) -> DataFrame:
     """Distinct ``(contract_address, token_id, trait_type, value)`` from the attributes JSON arrays.
 

@@ -25,10 +25,12 @@ from blockmart.sources.sinks import DayPartitionedTable, build_days, day_range,
 PRICE_EXPORT_COLUMNS = ["minute", "price", "decimals", "contract_address", "symbol", "dt"]
 
 
-def table_for(spark: SparkSession, model: str, folder: str, fmt: str = "parquet", **options: str) -> DayPartitionedTable:
+def table_for(
+    spark: SparkSession, model: str, folder: str, fmt: str = "parquet", partition_col: str = "dt", **options: str
+) -> DayPartitionedTable:
     """The day-partitioned table of ``model`` stored in ``folder``."""
     digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return DayPartitionedTable(spark, f"{model}_{digest}", folder, fmt=fmt, options=options or None)
+    return DayPartitionedTable(spark, f"{model}_{digest}", folder, partition_col, fmt, options or None)
 
 
 def _days_of(df: DataFrame, col: str = "dt") -> list[_dt.date]:
@@ -83,6 +85,32 @@ def backfill_trades(
     return window
 
 
+def refresh_days(table: DayPartitionedTable, fresh: DataFrame) -> DataFrame:
+    """Make the stored rows equal ``fresh``, rewriting only days that differ: ``dt, trades, changed``.
+
+    A day's rows are compared as a multiset, null equal to null.  ``trades`` counts its fresh rows and
+    ``changed`` those without an equal stored row.  A second run finds no difference and writes nothing.
+    """
+    table.ensure(fresh.schema)
+    columns, day = table.columns(), table.partition_col
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    sides = table.read(columns).select(*columns, one.alias("stored"), none.alias("new")).union(
+        fresh.select(*columns, none.alias("stored"), one.alias("new"))
+    )
+    rows = sides.groupBy(*columns).agg(F.sum("stored").alias("stored"), F.sum("new").alias("new"))
+    added = F.greatest(F.col("new") - F.col("stored"), none)
+    report = (
+        rows.groupBy(day)
+        .agg(F.sum("new").alias("trades"), F.sum(added).alias("changed"), F.count(F.when(F.col("new") != F.col("stored"), 1)).alias("differ"))
+        .where("differ > 0")
+        .select(day, "trades", "changed")
+        .collect()
+    )
+    if report:
+        table.replace_days(fresh, [r[0] for r in report])
+    return table.spark.createDataFrame([tuple(r) for r in report], f"{day} date, trades long, changed long")
+
+
 def export_daily_prices(
     spark: SparkSession,
     ticks: DataFrame,

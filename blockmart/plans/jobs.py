@@ -9,17 +9,19 @@ trades, mints), just as the daily build stores them once for every mart.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockmart.functions.timeutil import utc_day
-from blockmart.operators import decode, land, market, metadata, prices, staging, wallets
+from blockmart.operators import balances, decode, labels, land, market, metadata, prices, staging, trends, wallets
 from blockmart.operators.mints import MINT_COLUMNS
 from blockmart.operators.trades import NFT_TRADE_COLUMNS
-from blockmart.plans import builds
+from blockmart.plans import builds, exports
 from blockmart.plans.pipeline import ChainData
-from blockmart.sources.sinks import DayPartitionedTable
-from blockmart.sources.tables import folder_state
+from blockmart.sources.sinks import DayPartitionedTable, day_range
+from blockmart.sources.tables import Tables, folder_state
 from blockmart.sources.workspace import checkpoint_root, run_folder
 from blockmart.streaming import jobs as streams
 
@@ -50,6 +52,11 @@ def chain_data(spark: SparkSession, root: str) -> ChainData:
     return _SHARED[key][1]
 
 
+def run_of(spark: SparkSession, root: str, *parameters: object) -> str:
+    """Names a build by its landed files and parameters: only a repeat of the same build resumes it."""
+    return hashlib.sha1(repr((folder_state(spark, root), parameters)).encode()).hexdigest()
+
+
 # --- staging and data quality ----------------------------------------------------
 
 
@@ -175,11 +182,18 @@ def decode_punk_events(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).punk_events
 
 
-def decode_match_calls_from_traces(spark: SparkSession, root: str) -> DataFrame:
-    raw = chain_data(spark, root).raw
-    return decode.decode_match_calls_from_traces(
-        raw.chain_traces, raw.chain_blocks, raw.chain_transactions, chain_data(spark, root).config
-    )
+def decode_match_calls_from_traces(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Decode order-match calls from traces into one call table per exchange version; return all their rows."""
+    d = chain_data(spark, root)
+    folder = folder or run_folder(spark, "decoded_match_calls")
+    calls = decode.decode_match_calls_from_traces(d.raw.chain_traces, d.raw.chain_blocks, d.raw.chain_transactions, d.config)
+    calls = calls.checkpoint()
+    stored = []
+    for version in range(1, len(d.config.exchanges) + 1):
+        frame = calls.where(F.col("exchange_version") == version)
+        table = builds.build_staged(spark, f"match_calls_v{version}", frame, f"{folder}/version={version}")
+        stored.append(table.read(calls.columns))
+    return stored[0].union(stored[1])
 
 
 def token_transfers(spark: SparkSession, root: str) -> DataFrame:
@@ -224,22 +238,76 @@ def punk_trades(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).punk_trades
 
 
-def nft_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Build the day-partitioned trade table and return its rows."""
-    table = builds.build_nft_trades(chain_data(spark, root), run_folder(spark, "nft_trades"))
+def windowed_data(spark: SparkSession, root: str, start: str | None, end: str | None) -> ChainData:
+    """The shared data of ``root``, or that of ``[start, end)`` alone, whose filter reaches the scans."""
+    if start is None or end is None:
+        return chain_data(spark, root)
+    return ChainData(spark, root, tables=Tables(spark, root, window=(start, end)))
+
+
+def nft_trades(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Build the day-partitioned trade table in ``folder`` and return its rows.
+
+    With a window only the days ``[start, end)`` are computed and replaced.  Calling a stopped build again
+    goes on with the unfinished days; once new files land, the same call builds all its days anew.
+    """
+    d = windowed_data(spark, root, start, end)
+    days = day_range(start, end) if start and end else None
+    table = builds.build_nft_trades(d, folder or run_folder(spark, "nft_trades"), days, run_of(spark, root, start, end))
     return table.read(NFT_TRADE_COLUMNS)
 
 
 def backfill_trades_window(
-    spark: SparkSession, root: str, start: str = "2024-03-01", end: str = "2024-03-08"
+    spark: SparkSession, root: str, start: str = "2024-03-01", end: str = "2024-03-08", folder: str | None = None
 ) -> DataFrame:
-    """Build the trade table, then recompute ``[start, end)`` in place; return the window's stored rows."""
-    d = chain_data(spark, root)
-    table = builds.build_nft_trades(d, run_folder(spark, "nft_trades"))
-    window = builds.backfill_trades(d, table, start, end)
+    """Recompute ``[start, end)`` of the trade table in ``folder``; return the window's stored rows.
+
+    Only the window's days are read, and earlier punk bids; all other stored days stay as they are.
+    """
+    table = builds.table_for(spark, "nft_trades", folder or run_folder(spark, "nft_trades"))
+    window = builds.backfill_trades(windowed_data(spark, root, start, end), table, start, end)
     return table.read(BACKFILL_COLUMNS).where(F.col("dt").isin(window))
 
 
+def late_data_refresh(
+    spark: SparkSession, root: str, last_run: str = "2024-04-01 00:00:00", folder: str | None = None
+) -> DataFrame:
+    """Bring the trade table in ``folder`` up to date with late rows; report the days that changed.
+
+    An empty folder first gets the table as it was at ``last_run``, without rows that landed later.
+    Returns ``dt, trades, changed``.
+    """
+    table = builds.table_for(spark, "nft_trades", folder or run_folder(spark, "late_data_refresh"))
+    fresh = chain_data(spark, root).nft_trades.select(*NFT_TRADE_COLUMNS)
+    table.ensure(fresh.schema)
+    if table.read().isEmpty():
+        then = ChainData(spark, root, tables=Tables(spark, root, loaded_before=last_run))
+        builds.refresh_days(table, then.nft_trades.select(*NFT_TRADE_COLUMNS))
+    return builds.refresh_days(table, fresh)
+
+
+def daily_chain_export(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Export the landed chain data of ``[start, end)`` as daily JSON, stage it from there, and count the items.
+
+    The default window holds every day with blocks, transactions, logs or traces.  ``folder`` gets the
+    exports in ``export`` and the staged tables in ``staged``.  Returns ``entity, dt, items``.
+    """
+    folder = folder or run_folder(spark, "daily_chain_export")
+    raw = Tables(spark, root)
+    if start is None or end is None:
+        days = [raw.__getattr__(t).agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")) for t in exports.LANDED_AS.values()]
+        bounds = days[0].union(days[1]).union(days[2]).union(days[3]).agg(F.min("lo"), F.date_add(F.max("hi"), 1)).first()
+        start, end = start or bounds[0], end or bounds[1]
+    raw = Tables(spark, root, window=(start, end))
+    counts = exports.export_chain(spark, raw, f"{folder}/export", day_range(start, end))
+    exports.stage_export(spark, f"{folder}/export", f"{folder}/staged", start, end)
+    return counts
+
+
 def erc721_mints(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).erc721_mints
 
@@ -248,9 +316,13 @@ def erc1155_mints(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).erc1155_mints
 
 
-def nft_mints(spark: SparkSession, root: str) -> DataFrame:
-    """Build the day-partitioned mint table and return its rows."""
-    table = builds.build_nft_mints(chain_data(spark, root), run_folder(spark, "nft_mints"))
+def nft_mints(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Build the day-partitioned mint table in ``folder`` and return its rows; windows as in ``nft_trades``."""
+    d = windowed_data(spark, root, start, end)
+    days = day_range(start, end) if start and end else None
+    table = builds.build_nft_mints(d, folder or run_folder(spark, "nft_mints"), days, run_of(spark, root, start, end))
     return table.read(MINT_COLUMNS)
 
 
@@ -335,9 +407,20 @@ def breakout_minters(spark: SparkSession, root: str) -> DataFrame:
     return chain_data(spark, root).breakout_minters
 
 
-def wallet_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the wallet label table whole and return its rows."""
-    return builds.rebuild_labels(spark, chain_data(spark, root).wallet_labels, run_folder(spark, "wallet_labels"))
+def labels_as_of(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The wallet labels of ``day``, from what had happened by its end."""
+    return ChainData(spark, root, as_of=day, tables=Tables(spark, root, until=day)).wallet_labels
+
+
+def wallet_labels(spark: SparkSession, root: str, as_of: str | None = None, folder: str | None = None) -> DataFrame:
+    """Rebuild the wallet label table in ``folder`` whole, by default from all data, and return its rows."""
+    found = chain_data(spark, root).wallet_labels if as_of is None else labels_as_of(spark, root, as_of)
+    return builds.rebuild_labels(spark, found, folder or run_folder(spark, "wallet_labels"))
+
+
+def label_churn(spark: SparkSession, root: str, previous: str = "2024-04-03", current: str = "2024-04-10") -> DataFrame:
+    """Wallets that carry a label on only one of two days: ``address, label, label_type, change``."""
+    return labels.label_churn(labels_as_of(spark, root, previous), labels_as_of(spark, root, current))
 
 
 def daily_price_export(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -405,6 +488,11 @@ def latest_token_metadata(spark: SparkSession, root: str) -> DataFrame:
     return metadata.latest_token_metadata(chain_data(spark, root).raw.token_metadata)
 
 
+def token_metadata_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each token's metadata with the time it was valid."""
+    return metadata.token_metadata_history(chain_data(spark, root).raw.token_metadata)
+
+
 def metadata_trait_rarity(spark: SparkSession, root: str) -> DataFrame:
     return metadata.metadata_trait_rarity(metadata.latest_token_metadata(chain_data(spark, root).raw.token_metadata))
 
@@ -450,6 +538,45 @@ def wallet_link_components(spark: SparkSession, root: str) -> DataFrame:
     return wallets.wallet_link_components(edges)
 
 
+def token_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Exact balance of every wallet in every fungible and multi-token asset."""
+    d = chain_data(spark, root)
+    return balances.token_balances(d.erc20, d.erc1155)
+
+
+def wallet_net_worth(spark: SparkSession, root: str) -> DataFrame:
+    """What each wallet holds in USD, at the latest prices and floors."""
+    d = chain_data(spark, root)
+    held = balances.token_balances(d.erc20, d.erc1155)
+    return balances.wallet_net_worth(
+        held, wallets.current_owners(d.erc721), d.daily_floors, d.minute_prices, d.config.weth, d.config.zero
+    )
+
+
+def collection_holder_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many holders each two NFT collections share."""
+    d = chain_data(spark, root)
+    return balances.collection_holder_overlap(wallets.current_owners(d.erc721), d.config.zero)
+
+
+# --- trends --------------------------------------------------------------------------------
+
+
+def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly price index from repeat sales of the same tokens."""
+    return trends.repeat_sales_index(chain_data(spark, root).nft_trades)
+
+
+def trader_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-trade month's wallets that trade in each later month."""
+    return trends.trader_cohort_retention(chain_data(spark, root).nft_trades)
+
+
+def collection_wash_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each collection's daily volume that is in round trips between two wallets."""
+    return trends.collection_wash_volume(chain_data(spark, root).nft_trades)
+
+
 # --- learned scores ----------------------------------------------------------------------
 
 
@@ -468,6 +595,14 @@ def floor_price_forecast(spark: SparkSession, root: str) -> DataFrame:
     return learning.floor_price_forecast(market.daily_floor_prices(chain_data(spark, root).nft_trades))
 
 
+def land_valuations(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate what every LAND token would sell for, traded or not."""
+    from blockmart.operators import valuation
+
+    d = chain_data(spark, root)
+    return valuation.land_valuations(d.land_attributes, d.rarity_scores, d.nft_trades, d.config.land_collection, d.as_of)
+
+
 # --- the daily build ---------------------------------------------------------------------
 
 

@@ -23,7 +23,10 @@ AS_OF = _dt.date(2024, 4, 10)
 
 
 class ChainData:
-    """Landed tables of ``root`` and everything derived from them."""
+    """Landed tables of ``root`` and everything derived from them.
+
+    ``tables`` limits the landed rows that count, for example to a window of days.
+    """
 
     def __init__(
         self,
@@ -32,13 +35,14 @@ class ChainData:
         config: ChainConfig = DEFAULT,
         as_of: _dt.date | str = AS_OF,
         materialize: bool = True,
+        tables: Tables | None = None,
     ):
         self.spark = spark
         self.root = root
         self.config = config
         self.as_of = as_of
         self.materialize = materialize
-        self.raw = Tables(spark, root)
+        self.raw = tables or Tables(spark, root)
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """Write a frame that several results read to the checkpoint folder, cutting its lineage.

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blockmart.config import PUNK_BID_ENTERED_TOPIC
+from blockmart.functions.timeutil import date_lit, utc_timestamp_lit
+from blockmart.sources.schemas import LANDED_DDL, landed_schema
 
 CHAIN_TABLES = (
     "chain_blocks",
@@ -39,16 +46,44 @@ def folder_state(spark: SparkSession, root: str) -> tuple:
 
 
 class Tables:
-    """Attribute access to the landed tables of one root folder (``tables.chain_logs``)."""
+    """Attribute access to the landed tables of one root folder (``tables.chain_logs``).
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows can be limited in three ways, each applied to the tables that have the column: ``until`` keeps
+    what had happened by the end of a day, ``loaded_before`` what had landed by a time, and ``window``
+    the days ``[start, end)``.  A window keeps all earlier punk bids, since they price later sales, and
+    all blocks, which hold the bids' times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        until: str | _dt.date | None = None,
+        loaded_before: str | _dt.datetime | None = None,
+        window: tuple[str | _dt.date, str | _dt.date] | None = None,
+    ):
         self.spark = spark
         self.root = root
+        self.until, self.loaded_before, self.window = until, loaded_before, window
         self._cache: dict[str, DataFrame] = {}
 
+    def _limited(self, name: str, df: DataFrame) -> DataFrame:
+        if "dt" in df.columns and self.until is not None:
+            df = df.where(F.col("dt") <= date_lit(self.until))
+        if "loaded_at" in df.columns and self.loaded_before is not None:
+            df = df.where(F.col("loaded_at") < utc_timestamp_lit(self.loaded_before))
+        if "dt" in df.columns and self.window is not None and name != "chain_blocks":
+            start, end = map(date_lit, self.window)
+            kept = F.col("dt") >= start
+            if name == "chain_logs":
+                kept = kept | (F.lower(F.get("topics", F.lit(0))) == PUNK_BID_ENTERED_TOPIC)
+            df = df.where(kept & (F.col("dt") < end))
+        return df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in CHAIN_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            reader = self.spark.read.schema(landed_schema(name)) if name in LANDED_DDL else self.spark.read
+            self._cache[name] = self._limited(name, reader.parquet(table_path(self.root, name)))
         return self._cache[name]

@@ -147,6 +147,12 @@ def match_volume(matches: DataFrame, config: ChainConfig = DEFAULT) -> DataFrame
     )
 
 
+def earliest_load(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the one with the smallest ``loaded_at``."""
+    first = F.min_by(F.struct(*rows.columns), "loaded_at").alias("first_row")
+    return rows.groupBy(*[F.col(k).alias(f"key_{k}") for k in keys]).agg(first).select("first_row.*")
+
+
 def stream_late_arrivals(
     spark: SparkSession,
     folder: str,
@@ -162,13 +168,14 @@ def stream_late_arrivals(
 
     A row is late when the UTC day of ``loaded_at`` is more than
     ``late_after_days`` after its ``dt``.  Rows are stored once per key, in the
-    table that they reached first.  Both tables exist afterwards, even if empty.
+    table that they reached first; of copies in one batch the earliest load counts.  Both tables exist
+    afterwards, even if empty.
     """
     for table in (main, late):
         table.ensure(landed_schema(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(keys)
+        distinct = earliest_load(batch, keys)
         day_gap = F.datediff(
             F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")), F.col("dt")
         )
