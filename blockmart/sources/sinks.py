@@ -117,7 +117,11 @@ class DayPartitionedTable:
             # execution splits a day that is too large for one task
             with _dynamic_overwrite(self.spark):
                 rows.hint("rebalance", self.partition_col).write.insertInto(self.name, overwrite=True)
-        empty = [d for d in days if d not in present]
+        missing = [d for d in days if d not in present]
+        empty = []
+        if missing:
+            stored = self.read().where(part.isin(missing)).select(part).distinct()
+            empty = sorted(r[0] for r in stored.collect())
         if empty:
             data_cols = [c for c in self.columns() if c != self.partition_col]
             view = f"__empty_{self.name}"

@@ -32,7 +32,7 @@ def test_the_same_build_again_keeps_its_days(spark, small_root, scratch):
     first = rows(jobs.nft_trades(spark, small_root, folder=folder))
     table = builds.table_for(spark, "nft_trades", folder)
     day = table.read().agg(F.min("dt")).first()[0]
-    table.replace_days(table.read().where(F.lit(False)), [day])
+    table.replace_days(spark.createDataFrame([], table.read().schema), [day])
     # Finished days aren't built again by the same run, but by one with other parameters.
     assert len(rows(jobs.nft_trades(spark, small_root, folder=folder))) < len(first)
     jobs.nft_trades(spark, small_root, day.isoformat(), (day + dt.timedelta(days=1)).isoformat(), folder)
@@ -114,7 +114,7 @@ def test_tables_staged_from_json_equal_those_from_the_landed_files(spark, small_
 
 def test_exporting_a_window_again_leaves_other_days_alone(spark, small_root, scratch):
     raw = Tables(spark, small_root)
-    first, second = dt.date(2024, 2, 1), dt.date(2024, 2, 2)
+    first, second = sorted(r[0] for r in raw.chain_transactions.select("dt").distinct().collect())[:2]
     exports.export_chain(spark, raw, scratch, [first, second])
     table = exports.export_table(spark, scratch, "transactions")
     before = rows(table.read().select("hash", "block_date"))
