@@ -112,12 +112,12 @@ def _with_cut(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     return spread.join(salted, same & (F.col("spread") == F.col("salt")))
 
 
-def _copies() -> Column:
-    """How often the mix takes a row that carries ``key``, ``id`` and its source's cut."""
+def _copies(most: int) -> Column:
+    """How often, ``most`` times at most, the mix takes a row that carries ``key``, ``id`` and its source's cut."""
     place = F.expr("shiftright(key, shift)")
     before_cut = (place == F.col("cut_range")) & (F.struct("key", "id") <= F.col("cut"))
     inside = (place < F.col("cut_range")) | F.coalesce(before_cut, F.lit(False))
-    return F.col("epochs") + F.coalesce(inside, F.lit(False)).cast("long")
+    return F.least(F.col("epochs") + F.coalesce(inside, F.lit(False)).cast("long"), F.lit(most).cast("long"))
 
 
 def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
@@ -152,7 +152,7 @@ def mixing_plan(
     cuts = stored(source_cuts(sizes, weights, most_epochs), "mix-cuts")
     rows = _with_cut(sizes.withColumnRenamed("source", "of"), cuts)
     return rows.select(
-        F.col("given_id").alias(id_col), "size", "source_size", "target", (F.col("size") * _copies()).alias("taken")
+        F.col("given_id").alias(id_col), "size", "source_size", "target", (F.col("size") * _copies(most_epochs)).alias("taken")
     )
 
 
@@ -171,5 +171,5 @@ def mix(
     wanted = docs.select(
         F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("of"), _key(id_col, seed).alias("key"), _id(id_col).alias("id")
     )
-    copies = _with_cut(wanted, cuts).withColumn("copies", _copies()).where("copies > 0")
+    copies = _with_cut(wanted, cuts).withColumn("copies", _copies(most_epochs)).where("copies > 0")
     return copies.withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")

@@ -76,7 +76,8 @@ def write_archives(
     """Write one archive per task below ``folder``; returns ``path, records`` of the archives that count.
 
     A null payload is empty.  Payloads of at least ``least_bytes`` that several pages have are stored
-    with the smallest id; rows that repeat an id and its payload are all stored.
+    with the smallest id; rows that repeat an id and its payload are all stored.  A row without an id is
+    stored whole, as a record without one.
     """
     again = broadcast_if_small(revisits(pages, id_col, payload_col, least_bytes), MOST_BROADCAST_REVISITS)
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
@@ -114,7 +115,7 @@ def _fields(stream) -> dict[str, str]:
 
 
 def _page(uri: str | None) -> str | None:
-    return uri and uri.strip("<>").removeprefix(RECORD)
+    return (uri or "").strip("<>").removeprefix(RECORD) or None
 
 
 def read_chunks(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:

@@ -152,6 +152,13 @@ def test_target_stops_at_three_epochs_and_the_rest_is_shared(frame):
     assert mixing.mix(frame(rows), weights=(5, 1)).count() == plan.taken.sum() / 2
 
 
+def test_no_row_comes_more_often_than_allowed(frame):
+    # A source of one word, taken in full, beside many empty texts.
+    rows = [(i, "", "a") for i in range(40)] + [(100, "word", "a")] + [(200 + i, "many words here", "b") for i in range(20)]
+    copies = mixing.mix(frame(rows), weights=(5, 2), most_epochs=3).groupBy("doc_id").count().collect()
+    assert max(r["count"] for r in copies) == 3
+
+
 def test_mixing_odd_rows(frame, odd_rows):
     plan = mixing.mixing_plan(frame(odd_rows)).toPandas()
     assert len(plan) == len(odd_rows) and plan["size"].sum() == plan.target.groupby(plan.source_size).first().sum()

@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from blockmart.llm import bpe, order_minhash, simple8b, token_files, tool_calls, warc
+from blockmart.llm import bpe, order_minhash, queries, simple8b, token_files, tool_calls, warc
 from blockmart.sources.workspace import run_folder
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -156,3 +156,12 @@ def test_levels_of_long_chains_branches_and_circles(spark):
 def test_archives_of_empty_and_null_tables(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert warc.payloads(warc.read_archives(warc.write_archives(pages, run_folder(spark, "archives-test")))).count() == len(rows)
+
+
+def test_a_page_without_an_id_keeps_its_payload_to_itself(spark, tmp_path):
+    pages = [(None, "u", "same"), (1, "u", "same"), (2, "u", "same"), (None, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.page_archives(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        (0, 0, "response", None), (0, 4, "response", None), (1, 4, "response", None), (2, 4, "revisit", 1),
+    ]
