@@ -249,14 +249,12 @@ def unpriced_trades(exchange: DataFrame, prices: DataFrame, weth: str) -> DataFr
 
 def erc20_daily_volumes(erc20: DataFrame, token_dim: DataFrame) -> DataFrame:
     """Daily transfers, distinct senders and displayed amount per fungible token."""
-    decimals = token_dim.select("contract_address", "decimals")
-    amount = F.col("value").cast("double") / F.pow(F.lit(10.0), F.col("decimals"))
-    return (
-        erc20.join(decimals, "contract_address", "left")
-        .groupBy("contract_address", "dt")
-        .agg(
-            F.count("*").alias("transfers"),
-            F.count_distinct("from_address").alias("senders"),
-            F.sum(amount).alias("amount"),
-        )
+    # Summed before the join: a token with most of the transfers is joined once a day.
+    sums = erc20.groupBy("contract_address", "dt").agg(
+        F.count("*").alias("transfers"),
+        F.count_distinct("from_address").alias("senders"),
+        F.sum(F.col("value").cast("double")).alias("raw_amount"),
     )
+    amount = F.col("raw_amount") / F.pow(F.lit(10.0), F.col("decimals"))
+    known = sums.join(token_dim.select("contract_address", "decimals"), "contract_address", "left")
+    return known.select("contract_address", "dt", "transfers", "senders", amount.alias("amount"))

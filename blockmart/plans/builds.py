@@ -142,7 +142,7 @@ def rebuild_labels(spark: SparkSession, labels: DataFrame, folder: str) -> DataF
 def build_staged(spark: SparkSession, model: str, frame: DataFrame, folder: str) -> DayPartitionedTable:
     """Write a staged table partitioned by ``dt``, replacing the days it holds."""
     table = table_for(spark, model, folder)
-    table.replace_days(frame, _days_of(frame))
+    table.replace_present(frame)
     return table
 
 

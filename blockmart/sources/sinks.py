@@ -134,6 +134,13 @@ class DayPartitionedTable:
                     )
             self.spark.catalog.dropTempView(view)
 
+    def replace_present(self, df: DataFrame) -> None:
+        """Replace exactly the days that ``df`` has rows on, computing ``df`` once."""
+        self.ensure(df.schema)
+        rows = df.where(F.col(self.partition_col).isNotNull()).select(*self.columns())
+        with _dynamic_overwrite(self.spark):
+            rows.hint("rebalance", self.partition_col).write.insertInto(self.name, overwrite=True)
+
     def replace_all(self, df: DataFrame) -> None:
         """Rebuild the whole table from ``df``."""
         self.ensure(df.schema)
@@ -196,11 +203,13 @@ def upsert_by_key(
     batch: DataFrame,
     key: list[str],
     order: list[str],
+    key_fixes_day: bool = False,
 ) -> None:
     """Merge a batch into ``table``: per key the row with the greatest ``order`` wins.
 
     Only the days the batch touches are rewritten, and those on which its keys
-    are stored so far: a key that moves to another day leaves one row.  The
+    are stored so far: a key that moves to another day leaves one row.  Where a key
+    can't move, ``key_fixes_day`` saves looking for it in the whole table.  The
     merged rows are checkpointed before the overwrite, so the job never reads
     the files it replaces.  Re-applying a batch changes nothing.
     """
@@ -209,7 +218,7 @@ def upsert_by_key(
         return
     table.ensure(batch.schema)
     cols = table.columns()
-    if table.partition_col not in key:
+    if table.partition_col not in key and not key_fixes_day:
         moved = table.read().select(table.partition_col, *key).join(batch.select(*key), key, "left_semi")
         days |= {r[0] for r in moved.select(table.partition_col).distinct().collect()}
     days = sorted(days)

@@ -100,7 +100,7 @@ def stream_minute_prices(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = prices.minute_prices(batch, registry, with_tick_time=True)
-        upsert_by_key(table, candidates, ["contract_address", "minute"], ["tick_ts", "price"])
+        upsert_by_key(table, candidates, ["contract_address", "minute"], ["tick_ts", "price"], key_fixes_day=True)
 
     return _run(read_landed_stream(spark, ticks_folder, "price_ticks", files_per_trigger), handle, checkpoint)
 
