@@ -12,7 +12,6 @@ the second as ``-1 - b``, group after group, the first tokenizer's ids before th
 
 from __future__ import annotations
 
-import contextlib
 import hashlib
 import json
 import os
@@ -25,11 +24,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import dataset
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from blockmart.llm.batches import small_batches
 from blockmart.llm.bpe import byte_letters
 from blockmart.llm.chunks import ChunkTable
 from blockmart.llm.shared_files import located
@@ -138,18 +138,6 @@ def _loaded(description: str, model: bytes) -> Aligner:
     return Aligner(description, model)
 
 
-@contextlib.contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Whole texts and their ids are long rows: send few of them to Python at once."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(2 * ROWS_AT_ONCE))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def aligned(docs: DataFrame, tokenizer_file: str, model_file: str, text_col: str = "text", out_col: str = "aligned") -> DataFrame:
     """``docs`` with ``text_col`` replaced by ``out_col``, the text's aligned ids (see the module's text).
 
@@ -239,7 +227,7 @@ def alignment_report(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     chunk: no task holds the counts of the whole table, and no text is shuffled.
     """
     spark = texts.sparkSession
-    with _small_batches(spark):
+    with small_batches(spark):
         texts = stored(with_chunk(texts.select(F.col(id_col).alias("id"), "aligned")), "aligned")
         tallies = stored(_tallies(texts), "link-tallies")
     folder = run_folder(spark, "llm-link-counts")
@@ -282,5 +270,5 @@ def alignment_report(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     schema = texts.select(F.col("id").alias(id_col), *(F.lit(None).cast(t).alias(n) for n, t in (c.split() for c in REPORT_DDL.split(", ")))).schema
     names = schema.names
-    with _small_batches(spark):
+    with small_batches(spark):
         return stored(texts.select("id", "aligned", "chunk").mapInArrow(report, schema), "alignment-report")

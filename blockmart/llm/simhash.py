@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockmart.llm.batches import small_batches
 from blockmart.llm.components import components
 from blockmart.llm.stored import look_up, stored, with_chunk
 
@@ -186,7 +187,8 @@ def near_duplicates(
     smallest id that links lead to.  Texts without words, null ones included, have fingerprint zero
     and are linked like any other.  Null ids never name a component that has another id.
     """
-    rows = stored(with_chunk(simhash(docs, shingle_words, id_col, text_col)), "fingerprints")
+    with small_batches(docs.sparkSession):
+        rows = stored(with_chunk(simhash(docs, shingle_words, id_col, text_col)), "fingerprints")
     groups = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n")), "fingerprint-groups")
     roots = components(hamming_links(groups.select("fingerprint"), bits))
     linked = groups.join(roots, F.col("fingerprint") == F.col("node"))
