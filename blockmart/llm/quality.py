@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockmart.llm.batches import small_batches
+
 #: Frequent function words of English, French, German and Spanish.
 FUNCTION_WORDS = frozenset(
     b"a an and are as at be by for from in is it of on or that the this to was with "
@@ -87,30 +89,56 @@ def _patterns() -> np.ndarray:
     return np.arange(3 ** len(HEURISTICS))[:, None] // places % 3
 
 
-def label_model(counts: np.ndarray, rounds: int = 100, most_false_alarms: float = 0.0005) -> tuple[np.ndarray, np.ndarray]:
-    """Posterior of a good text for each vote pattern, and each heuristic's accuracy.
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=0)
+
 
-    ``counts`` has the number of texts by pattern.  Poor texts are poor in different ways that no two
-    heuristics see alike, so votes alone don't tell the classes apart.  What does is that a heuristic
-    calls at most ``most_false_alarms`` of all good texts poor, and finds nothing wrong with half of
-    the poor ones or more.  The rounds start from texts that no heuristic calls poor.
+def _mixture(counts: np.ndarray, share: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Expectation-maximisation from ``share``, how far each vote pattern belongs to each class.
+
+    Returns the final shares, the votes seen by class, heuristic and vote, and the log-likelihood.
+    Within a class the heuristics vote independently, and having no opinion says nothing.
     """
-    side = _patterns()
-    chosen = side[:, :, None] == np.arange(3)  # pattern, heuristic, vote
-    good = np.where((side == 0).any(axis=1), 0.01, 0.99)
+    chosen = (_patterns()[:, :, None] == np.arange(3)).astype(float)  # pattern, heuristic, vote
+    chosen[:, :, 1] = 0
     for _ in range(rounds):
-        weight = np.stack((counts * (1 - good), counts * good))
-        prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
+        weight = share * counts
+        prior = (weight.sum(axis=1) + 1) / (counts.sum() + len(weight))
         seen = np.einsum("cp,phv->chv", weight, chosen) + 1
-        seen[:, :, 1] = 0
-        chance = seen / seen.sum(axis=2, keepdims=True)
-        chance[1, :, 0] = np.minimum(chance[1, :, 0], most_false_alarms)
-        chance[0, :, 2] = np.maximum(chance[0, :, 2], 0.5)
-        chance[:, :, 1] = 1  # having no opinion says nothing
+        chance = seen / (seen[:, :, :1] + seen[:, :, 2:])
         log = np.log(prior)[:, None] + np.einsum("chv,phv->cp", np.log(chance), chosen)
-        good = 1 / (1 + np.exp(log[0] - log[1]))
-    right, wrong = seen[0, :, 0] + seen[1, :, 2], seen[0, :, 2] + seen[1, :, 0]
-    return good, right / (right + wrong)
+        top = log.max(axis=0)
+        total = np.exp(log - top).sum(axis=0)
+        share = np.exp(log - top) / total
+    return share, seen, float(counts @ (top + np.log(total)))
+
+
+def label_model(counts: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """Posterior of a good text for each vote pattern, and each heuristic's accuracy.
+
+    ``counts`` has the number of texts by pattern.  Good texts form one class.  Poor ones form one
+    too, or several: texts may be poor in ways that only one or two heuristics see, and most votes
+    would then take them for good.  How many there are is read off the votes.  From one class for each
+    heuristic, classes are dropped as long as the others explain the votes about as well, that is worse
+    by no more than the parameters saved (Akaike's criterion).  The rounds start from plain shares of
+    the votes for good and for poor.
+    """
+    side = _patterns()
+    for_good, for_poor = (side == 2).sum(axis=1), (side == 0).sum(axis=1)
+    parameters = len(HEURISTICS) + 1
+    alike = _mixture(counts, _shares(np.stack((for_good + 1.0, for_poor + 1.0))), rounds)
+    apart = _mixture(counts, _shares(np.vstack((for_good / len(HEURISTICS) + 0.1, (side == 0).T + 0.02))), rounds)
+    while len(apart[0]) > 2:
+        fewer = [_mixture(counts, _shares(np.delete(apart[0], k, axis=0) + 1e-6), rounds // 5) for k in range(1, len(apart[0]))]
+        best = max(fewer, key=lambda fit: fit[2])
+        if apart[2] - best[2] > parameters:
+            break
+        apart = best
+    more_parameters = (len(apart[0]) - 2) * parameters
+    share, seen, _ = apart if apart[2] - alike[2] > more_parameters + 1 else alike
+    right = seen[1:, :, 0].sum(axis=0) + seen[0, :, 2]
+    wrong = seen[1:, :, 2].sum(axis=0) + seen[0, :, 0]
+    return share[0], right / (right + wrong)
 
 
 def features(text: bytes) -> np.ndarray:
@@ -179,7 +207,8 @@ def fit_quality(docs: DataFrame, text_col: str = "text", most_examples: int = 80
     """
     docs = docs.where(F.col(text_col).cast("string").rlike(r"\S"))
     text = F.col(text_col).cast("binary")
-    by_pattern = docs.select(F.pandas_udf(_pattern, "int")(text).alias("pattern")).groupBy("pattern").count().collect()
+    with small_batches(docs.sparkSession):
+        by_pattern = docs.select(F.pandas_udf(_pattern, "int")(text).alias("pattern")).groupBy("pattern").count().collect()
     counts = np.zeros(3 ** len(HEURISTICS))
     for pattern, n in by_pattern:
         counts[pattern] = n
@@ -187,7 +216,8 @@ def fit_quality(docs: DataFrame, text_col: str = "text", most_examples: int = 80
     share = min(1.0, most_examples / max(1.0, counts.sum()))
     chosen = sampled(docs, share, id_col, text_col)
     example = F.pandas_udf(_example, "pattern int, features binary")
-    examples = chosen.select(example(text).alias("e")).select("e.*").limit(2 * most_examples).collect()
+    with small_batches(docs.sparkSession):
+        examples = chosen.select(example(text).alias("e")).select("e.*").limit(2 * most_examples).collect()
     if not examples:
         return QualityModel(posterior, accuracy, np.zeros(FEATURES + 3, np.float32))
     rows = np.frombuffer(b"".join(e.features for e in examples), np.float32).reshape(len(examples), -1)
