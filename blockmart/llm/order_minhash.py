@@ -18,10 +18,11 @@ PLACE = 2**PLACE_BITS - 1
 
 
 def signature(df: DataFrame, text_col: str, name: str, k: int = 2, taken: int = 2, slots: int = 64) -> DataFrame:
-    """``df`` with the array column ``name``: one 64-bit number per slot.
+    """``df`` with the array column ``name``: one 16-bit number per slot.
 
     Null counts as empty; all texts without words share one signature.  A text of fewer than ``k``
-    words is a single k-mer.
+    words is a single k-mer.  Texts of up to 2**31 - 1 words are read whole.  Other columns stay as
+    they are, but for those whose names start with ``__name_``.
     """
     words, packed, starts, ring, marks = (f"__{name}_{x}" for x in ("words", "packed", "starts", "ring", "marks"))
     mer = ", ".join(f"get({words}, i + {j})" for j in range(k))
@@ -50,13 +51,13 @@ def signature(df: DataFrame, text_col: str, name: str, k: int = 2, taken: int =
     df = df.withColumn(marks, F.expr(f"filter(transform({marks}, (v, i) -> if((v & {PLACE}L) = {PLACE}L, i, -1)), i -> i >= 0)"))
     in_text_order = f"""sort_array(transform(sequence(0, {taken - 1}), t ->
         shiftleft({ring}[(p - n + t) % size({ring})] & {PLACE}L, {64 - PLACE_BITS}) | shiftrightunsigned({ring}[(p - n + t) % size({ring})], {PLACE_BITS})))"""
-    hashed = f"xxhash64(transform({in_text_order}, x -> x & {2 ** (64 - PLACE_BITS) - 1}L))"
+    hashed = f"int(xxhash64(transform({in_text_order}, x -> x & {2 ** (64 - PLACE_BITS) - 1}L)) & 65535)"
     return df.withColumn(name, F.expr(f"transform({marks}, (p, n) -> {hashed})")).drop(ring, marks)
 
 
 def as_text(signature_col: str) -> Column:
     """The fingerprint as text: four hexadecimal digits per slot."""
-    return F.expr(f"array_join(transform({signature_col}, x -> lpad(lower(hex(x & 65535)), 4, '0')), '')")
+    return F.expr(f"array_join(transform({signature_col}, x -> lpad(lower(hex(x)), 4, '0')), '')")
 
 
 def likeness(a: str, b: str, taken: int = 2) -> Column:

@@ -117,7 +117,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     asked = stored(first.select(*KEY, "c.*"), "calls")
     answers = results.where(named[0] & named[1]).groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("r"))
     answers = answers.select(*KEY, F.col("r.turn").alias("result_turn"), F.col("r.content").alias("content"))
-    linked = checked(asked, schemas).join(ordered_levels(asked), KEY, "left").join(answers, KEY, "full")
+    linked = checked(asked, schemas).join(ordered_levels(asked), KEY, "left").join(answers.hint("shuffle_hash"), KEY, "full")
     status = (
         F.when(F.col("uses").isNull(), "unasked")
         .when(F.col("level").isNull(), "circular")

@@ -139,6 +139,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert message == '{"arguments":{"n":1.5,"q":"x"},"id":"a","name":"s","result":"ok"}'
 
 
+def test_odd_tool_calls(spark):
+    # Calls and results are made up for the test: a very long argument, repeated rows, further columns, and nothing at all.
+    schemas = spark.createDataFrame([("s", "q", "string", True)], "name string, parameter string, type string, required boolean")
+    long = "x" * 2_000_000
+    call = "conv_id long, call_id string, turn long, name string, arguments string, uses array<string>, level int, status string, r int"
+    result = "conv_id long, call_id string, turn long, content string, level int, c int"
+    calls = spark.createDataFrame([(1, "a", 1, "s", f'{{"q":"{long}"}}', None, 9, "?", 0)] * 3, call)
+    results = spark.createDataFrame([(1, "a", 2, None, 9, 0)] * 2, result)
+    linked = tool_calls.link_tool_calls(calls, results, schemas)
+    [found] = linked.collect()
+    assert (found.level, found.status, found.problems) == (0, "linked", []) and long in found.message
+    assert "ShuffledHashJoin" in linked._jdf.queryExecution().executedPlan().toString()
+    assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
+
+
 def test_levels_of_long_chains_branches_and_circles(spark):
     rng = np.random.default_rng(2)
     uses = {n: [n - 1] for n in range(1, 70)} | {0: []}  # made-up calls: a chain, branches on it, a circle with a tail
