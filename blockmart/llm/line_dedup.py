@@ -139,16 +139,15 @@ def _different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
                 # Another text under a repeated id has other words there.
                 if mixed_bits(hashes).sum(dtype=np.uint64).view(np.int64) == a["line_set"]:
-                    rows.append({**a, "words": words})
+                    rows.append({"line_set": a["line_set"], "words": words})
             yield pa.RecordBatch.from_pylist(rows, WORD_COLUMNS)
 
 
-PLACE = pa.struct([("id", pa.int64()), ("line", pa.int32())])
-WORD_COLUMNS = pa.schema([("line_set", pa.int64()), ("at", PLACE), ("words", pa.list_(pa.binary()))])
+WORD_COLUMNS = pa.schema([("line_set", pa.int64()), ("words", pa.list_(pa.binary()))])
 
 
-def similar_sets(sets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``line_set, other, at, other_at``: pairs of at least ``similarity``, and where each was first seen."""
+def candidate_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """``line_set, other, different``: pairs that may have the similarity, and in how many words they differ at least."""
     entries = sets.select("line_set", "size", "parity", (F.col("size") - F.col("alone")).alias("rest"), F.posexplode("words").alias("i", "word"))
     entries = entries.select("word", "line_set", "size", "parity", (F.col("rest") - F.col("i")).alias("rest"))
     a, b = entries.alias("a"), entries.alias("b")
@@ -157,16 +156,41 @@ def similar_sets(sets: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     different = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     possible = (F.least("a.rest", "b.rest") >= needed) & (F.least("a.size", "b.size") >= needed) & (different <= both_sizes - 2 * needed)
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set")) & possible)
-    pairs = stored(pairs.select(F.col("a.line_set"), F.col("b.line_set").alias("other")).distinct(), "line-pairs")
-    asked = pairs.select("line_set").union(pairs.select("other")).distinct().join(sets.select("line_set", "at"), "line_set")
+    return pairs.select(F.col("a.line_set"), F.col("b.line_set").alias("other"), different.alias("different")).distinct()
+
+
+def _alike(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The later lines of ``pairs`` whose words are similar to the earlier line's, with that line's place."""
+    both = pairs.select("later", "earlier").join(words, F.col("later.line_set") == F.col("line_set")).select("later", "earlier", F.col("words").alias("a"))
+    both = both.join(words, F.col("earlier.line_set") == F.col("line_set")).withColumnRenamed("words", "b")
+    common = F.size(F.array_intersect("a", "b"))
+    alike = both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9)
+    return alike.select("later.line_set", F.col("earlier.at").alias("first"))
+
+
+def earlier_lines(sets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``line_set, first``: the sets that are similar to one first seen earlier, and the place of such a one.
+
+    One earlier line is enough, so each set is compared with its likeliest one first, and only sets
+    that differ from that are compared with all the others.
+    """
+    found = stored(candidate_pairs(sets, similarity), "line-pairs")
+    seen = sets.select("line_set", "at")
+    placed = found.join(seen, "line_set").select(F.struct("line_set", "at").alias("a"), "other", "different")
+    placed = placed.join(seen, F.col("other") == F.col("line_set")).select("a", F.struct("line_set", "at").alias("b"), "different")
+    a_first = F.col("a.at") < F.col("b.at")
+    earlier, later = F.when(a_first, F.col("a")).otherwise(F.col("b")), F.when(a_first, F.col("b")).otherwise(F.col("a"))
+    pairs = stored(placed.where("a.at != b.at").select(later.alias("later"), earlier.alias("earlier"), "different"), "placed-pairs")
+    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct().select("line.*")
     by_document = asked.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("line_set", "at")).alias("lines"))
     lines = texts.join(broadcast_if_small(stored(by_document, "asked-lines"), MOST_BROADCAST_DOCUMENTS), "id").select("text", "lines")
-    words = lines.mapInArrow(_different_words, "line_set long, at struct<id: long, line: int>, words array<binary>")
-    words = stored(words.dropDuplicates(["line_set"]), "line-words")
-    others = words.select(F.col("line_set").alias("other"), F.col("at").alias("other_at"), F.col("words").alias("other_words"))
-    both = pairs.join(words, "line_set").join(others, "other")
-    common = F.size(F.array_intersect("words", "other_words"))
-    return both.where(common >= similarity * (F.size("words") + F.size("other_words") - common) - 1e-9).select("line_set", "other", "at", "other_at")
+    words = lines.mapInArrow(_different_words, "line_set long, words array<binary>").dropDuplicates(["line_set"])
+    # Spark intersects arrays of strings by hash, but arrays of binary values by comparing all with all.
+    words = stored(words.select("line_set", F.col("words").cast("array<string>")), "line-words")
+    likeliest = F.min_by(F.struct("later", "earlier"), F.struct("different", "earlier.at", "earlier.line_set")).alias("pair")
+    alike = stored(_alike(pairs.groupBy("later.line_set").agg(likeliest).select("pair.*"), words, similarity), "alike-lines")
+    others = pairs.join(alike, F.col("later.line_set") == F.col("line_set"), "left_anti")
+    return alike.union(stored(_alike(others, words, similarity), "alike-lines"))
 
 
 def repeated_lines(
@@ -183,10 +207,8 @@ def repeated_lines(
     lines = stored(with_chunk(_lines(texts, similarity, least_words)), "lines")
     same = [F.first(c).alias(c) for c in ("size", "parity", "alone", "words")]  # equal wherever the set is
     sets = stored(lines.groupBy("line_set").agg(F.min(F.struct("id", "line")).alias("at"), F.count("*").alias("n"), *same), "line-sets")
-    pairs = similar_sets(sets, texts, similarity)
-    linked = pairs.select("line_set", F.col("other_at").alias("at")).union(pairs.select(F.col("other").alias("line_set"), "at"))
     again = sets.where("n > 1").select("line_set", "at")
-    first = linked.union(again).groupBy("line_set").agg(F.min("at").alias("first"))
+    first = earlier_lines(sets, texts, similarity).union(again).groupBy("line_set").agg(F.min("first").alias("first"))
     places = lines.select("chunk", "line_set", F.struct("id", "line").alias("at"))
     found = look_up(places, first, ["line_set"]).where("first < at")
     return found.select(F.col("at.id").alias(id_col), F.col("at.line").alias("line"))

@@ -2,11 +2,15 @@
 
 import hashlib
 import re
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from blockmart.llm import components, exact_dedup, line_dedup, mixing, quality, simhash
+from blockmart.llm.stored import stored
+from pyspark.sql import functions as F
 
 
 def documents(spark, root):
@@ -130,6 +134,31 @@ def test_repeated_short_lines_go(frame):
     assert cleaned == {1: rows[0][1], 2: "\nRead less", 3: "one two three four", 4: ""}
 
 
+def test_lines_unlike_their_likeliest_earlier_line_meet_the_others(frame):
+    # 64 bits of parity stand for the words, so the line that seems nearest need not be the one that is similar.
+    words = [f"w{n}" for n in range(400)]
+    rng = np.random.default_rng(5)
+    rows = [(n, " ".join(rng.permutation(words)[: 300 + n]), "made up") for n in range(30)]
+    rows += [(30 + n, " ".join([*rows[n][1].split()[:-20], *(f"x{n}-{i}" for i in range(20))]), "made up") for n in range(30)]
+    sets = [frozenset(text.split()) for _, text, _ in rows]
+    expected = {(n, 0) for n, s in enumerate(sets) if any(10 * len(s & o) >= 8 * len(s | o) for o in sets[:n])}
+    assert {tuple(r) for r in line_dedup.repeated_lines(frame(rows)).collect()} == expected and len(expected) >= 30
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffles():
+        return {f for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffles()
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count(), "test")
+    until = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before and rows.count() == 100
+
+
 def test_repeated_lines_on_odd_rows(frame, odd_rows):
     found = {tuple(r) for r in line_dedup.repeated_lines(frame(odd_rows)).collect()}
     assert found == {(3, 0), (8, 0)}
