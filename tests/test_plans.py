@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from blockmart.operators import decode
 from blockmart.plans.pipeline import ChainData
+from blockmart.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -34,3 +36,9 @@ def test_no_cartesian_joins_and_no_row_python(lazy, name):
     # a semi join on a constant key becomes an existence check against one row; that is allowed
     assert not re.search(r"BroadcastNestedLoopJoin Build\w+, (Inner|Cross|LeftOuter|RightOuter|FullOuter)", plan)
     assert "BatchEvalPython" not in plan
+
+
+def test_match_call_inputs_are_lowered_once(spark, small_root):
+    raw = Tables(spark, small_root)
+    plan = decode.decode_match_calls_from_traces(raw.chain_traces, raw.chain_blocks, raw.chain_transactions)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("lower(input") == 1
