@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from blockmart.operators.trades import NFT_TRADE_COLUMNS
 from blockmart.plans import builds
-from blockmart.plans.daily import MODELS, daily_model_build
+from blockmart.plans.daily import MODELS, Model, daily_model_build
 from blockmart.plans.pipeline import ChainData
 from tests.conftest import rows
 
@@ -43,3 +43,16 @@ def test_daily_build_resumes_after_a_stop(spark, small_root, scratch):
     second = {r.model: r for r in daily_model_build(ChainData(spark, small_root), folder, "run", MODELS[:6]).collect()}
     assert [second[m.name].status for m in MODELS[:6]] == ["already built"] * 3 + ["built"] * 3
     assert second["staged_transactions"].rows == first[0].rows
+
+
+def test_daily_build_computes_a_model_once(spark, small_root, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    days = spark.sql("select date '2024-03-01' as dt, 1 as n union all select date '2024-03-02', 2").mapInArrow(counted, "dt date, n int")
+    report = daily_model_build(ChainData(spark, small_root), scratch + "/once", "run", [Model("made_up", lambda _: days)]).collect()
+    assert [r.rows for r in report] == [2] and computed.value == 2
