@@ -1,7 +1,7 @@
 """Daily JSON exports of the landed chain data, and staging from them.
 
 An export holds one folder per entity and day, ``ENTITY/block_date=YYYY-MM-DD``, with one JSON object
-per line.  Staged tables can be built again from these files alone.
+per line, in files compressed by gzip.  Staged tables can be built again from these files alone.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from blockmart.sources.sinks import DayPartitionedTable, day_range
 from blockmart.sources.tables import Tables
 
 #: Microseconds, which the default format cuts off.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "compression": "gzip"}
 LANDED_AS = {"blocks": "chain_blocks", "transactions": "chain_transactions", "logs": "chain_logs", "traces": "chain_traces"}
 
 

@@ -29,6 +29,20 @@ def test_replace_days_touches_only_its_days(spark, scratch):
     assert rows(t.read(), "k", "v", "dt") == [("b", 20, D2), ("c", 3, D3)]
 
 
+def test_days_of_a_new_table_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    data = spark.createDataFrame([("a", 1, D1), ("b", 2, D2)], DDL).mapInArrow(counted, DDL)
+    t = _table(spark, scratch, "once")
+    t.replace_days(data, [D1, D2, D3])
+    assert computed.value == 2 and rows(t.read(), "k", "v", "dt") == [("a", 1, D1), ("b", 2, D2)]
+
+
 def test_build_days_resumes_unfinished_days(spark, scratch):
     t = _table(spark, scratch, "resume")
     calls = []
