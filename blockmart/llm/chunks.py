@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 MOST_KEPT = 1_000_000
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -52,6 +53,15 @@ class ChunkTable:
         self.lengths = np.concatenate((self.lengths, lengths))
         self.used += len(ids)
 
+    def _learn_since(self, known: int) -> None:
+        if fresh := len(self.numbers) - known:
+            self._learn([*islice(reversed(self.numbers), fresh)][::-1])
+
+    def _gathered(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = self.lengths[codes]
+        upto = np.concatenate(([0], np.cumsum(lengths)))[ends]
+        return gathered(self.flat, self.starts[codes], lengths), np.diff(upto)
+
     def ids(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and each text's number of ids."""
         if len(self.numbers) > self.most:
@@ -63,9 +73,16 @@ class ChunkTable:
         for chunks in texts:
             asked.extend(map(number, chunks))
             ends.append(len(asked))
-        if fresh := len(self.numbers) - known:
-            self._learn([*islice(reversed(self.numbers), fresh)][::-1])
+        self._learn_since(known)
         codes = np.array(asked, np.int64)
-        lengths = self.lengths[codes]
-        upto = np.concatenate(([0], np.cumsum(lengths)))[ends]
-        return gathered(self.flat, self.starts[codes], lengths), np.diff(upto)
+        return self._gathered(codes, np.array(ends))
+
+    def ids_of_lists(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``ids``, for texts in one Arrow array: each different chunk is looked up once."""
+        if len(self.numbers) > self.most:
+            self._clear()
+        known = len(self.numbers)
+        chunks = texts.flatten().dictionary_encode()
+        numbers = np.array([*map(self.numbers.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False))], np.int64)
+        self._learn_since(known)
+        return self._gathered(numbers[chunks.indices.to_numpy()], np.concatenate(([0], np.cumsum(texts.value_lengths().to_numpy()))))

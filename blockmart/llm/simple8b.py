@@ -61,9 +61,11 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if selector == ESCAPE:
             words[mine] |= np.arange(mine.sum(), dtype=np.uint64)
         elif WIDTHS[selector]:
-            shifts = np.arange(COUNTS[selector], dtype=np.uint64) * np.uint64(WIDTHS[selector])
-            held = padded[place[mine][:, None] + np.arange(COUNTS[selector])]
-            words[mine] |= np.bitwise_or.reduce(held << shifts, axis=1)
+            first = place[mine]
+            held = padded[first]
+            for i in range(1, int(COUNTS[selector])):
+                held |= padded[first + i] << np.uint64(i * int(WIDTHS[selector]))
+            words[mine] |= held
     return words, values[place[selectors == ESCAPE]]
 
 

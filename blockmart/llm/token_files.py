@@ -11,14 +11,14 @@ alone, and the file is written front to back with one block in memory.
 from __future__ import annotations
 
 import io
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -33,7 +33,8 @@ from blockmart.sources.workspace import run_folder
 
 MARK = b"S8TOKENS"
 BLOCK_IDS = 1 << 16
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 512
+WORDS_AT_ONCE = 64
 NO_ID = -(2**63)
 
 
@@ -138,27 +139,55 @@ class _Library:
 
     #: The byte-level splitting pattern always breaks before a run of other characters with at most one space.
     CHUNK = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-    WIDE_SPACE = re.compile(r"\s\s")
+    #: Two white-space characters, or the mark that is put between chunks.
+    UNUSUAL = r"[\p{Z}\s\x0B\x1C-\x1F\x{85}]{2}|\x00"
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.table = ChunkTable(self._encode)
+        vocabulary = self.tokenizer.get_vocab()
+        # The vocabulary writes every byte as one character.
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
 
-    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _one_by_one(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
-    def _chunks(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
-            return [text]
-        if "\0" in text or self.WIDE_SPACE.search(text):
-            return self.CHUNK.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words after a space are encoded many to a text, which breaks before each space, and told apart by their bytes."""
+        joins = np.array([c[:1] == " " and not c[1:2].isspace() and not c[-1].isspace() for c in chunks], bool)
+        words = [*compress(chunks, joins)]
+        texts = ["".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        if any(s in text for text in texts for s in self.special):
+            return self._one_by_one(chunks)
+        ids, _ = self._one_by_one(texts)
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy(), dtype=np.int64)
+        lengths = np.zeros(len(chunks), np.int64)
+        lengths[joins] = np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "right"), prepend=0)
+        others, lengths[~joins] = self._one_by_one([*compress(chunks, ~joins)])
+        found = np.empty(len(ids) + len(others), np.int32)
+        of_words = np.repeat(joins, lengths)
+        found[of_words], found[~of_words] = ids, others
+        return found, lengths
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.table.ids(map(self._chunks, texts))
+    def _chunks(self, text: str) -> list[str]:
+        return [text] if any(s in text for s in self.special) else self.CHUNK.findall(text)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, one after the other, and each text's number of ids."""
+        unusual = pc.match_substring_regex(texts, self.UNUSUAL)
+        for s in self.special:
+            unusual = pc.or_(unusual, pc.match_substring(texts, s))
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
+        chunks = pc.split_pattern(marked, "\0")
+        if pc.any(unusual).as_py():
+            own = pa.array([self._chunks(t) for t in texts.filter(unusual).to_pylist()], chunks.type)
+            order = np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable")
+            chunks = pa.concat_arrays([chunks.filter(pc.invert(unusual)), own]).take(pa.array(np.argsort(order)))
+        return self.table.ids_of_lists(chunks)
 
 
 @lru_cache(maxsize=2)
@@ -184,7 +213,7 @@ def write_token_files(
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(i, ROWS_AT_ONCE)
-                ids, lengths = library.encode([t or "" for t in part.column("text").to_pylist()])
+                ids, lengths = library.encode(part.column("text").fill_null(""))
                 ids = np.insert(ids.astype(np.int64), np.cumsum(lengths), end_id)
                 if writer is None:
                     system, place = located(path)

@@ -6,6 +6,7 @@ import io
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from blockmart.llm import bpe, order_minhash, queries, simple8b, token_files, tool_calls, warc
 from blockmart.sources.workspace import run_folder
@@ -67,6 +68,24 @@ def test_token_files_of_a_table(frame, odd_rows, tokenizers_dir):
     assert token_files.tokenised(frame([]), path, 2).count() == 0
 
 
+def test_new_words_go_to_the_library_many_at_once(tokenizers_dir):
+    with open(f"{tokenizers_dir}/byte_bpe_50k.json", encoding="utf-8") as f:
+        library = token_files._Library(f.read())
+    tokenizer, given = library.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    library.tokenizer = Counted()
+    texts = [" ".join(f"wörd{n * i}'s," for i in range(100)) for n in range(1, 40)] + ODD_TEXTS
+    ids, lengths = library.encode(pa.array(texts))
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert lengths.tolist() == [*map(len, expected)] and ids.tolist() == sum(expected, [])
+    assert len(given) < 100
+
+
 def test_encoding_and_decoding_a_table(frame, odd_rows, tokenizers_dir):
     path = f"{tokenizers_dir}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
