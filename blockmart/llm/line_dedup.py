@@ -3,7 +3,8 @@
 A line is the set of its words, rarest first.  Lines that are similar enough share a word among the
 first few, so only lines that do are compared, and of those only pairs whose lengths, places of that
 word and word parities still allow the similarity.  The pairs left are verified on the words themselves.  A line
-goes if an earlier one is similar or equal; equal lines are one entry in the join.
+goes if an earlier one is similar or equal; equal lines are one entry in the join, and near copies
+meet the first of their kind before all others.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockmart.llm.stored import look_up, stored, with_chunk
@@ -23,6 +24,10 @@ from blockmart.operators.sizing import broadcast_if_small
 PLACES = 1 << 22
 #: Tables of at most so many documents are sent to all tasks instead of shuffling the texts.
 MOST_BROADCAST_DOCUMENTS = 100_000
+#: Likewise for the numbers of lines that resemble an earlier one.
+MOST_BROADCAST_LINES = 1_000_000
+#: Near copies are looked for by so many pairs of neighbouring words.
+NEIGHBOURS = 6
 ROWS_AT_ONCE = 256
 MOST_KEPT = 1_000_000
 
@@ -146,19 +151,60 @@ def _different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 WORD_COLUMNS = pa.schema([("line_set", pa.int64()), ("words", pa.list_(pa.binary()))])
 
 
+def _differing(a: str, b: str, similarity: float) -> tuple[Column, Column, Column]:
+    """In how many words two lines differ at least, how many they must share, and if their sizes and parities allow the similarity."""
+    both_sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    needed = F.lit(similarity / (1 + similarity)) * both_sizes - 1e-6
+    different = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    return different, needed, (F.least(f"{a}.size", f"{b}.size") >= needed) & (different <= both_sizes - 2 * needed)
+
+
+def pairs_with_first(sets: DataFrame, similarity: float) -> DataFrame:
+    """``later, earlier``: each line with the first of those that share two neighbours in the order of its words' hashes.
+
+    Near copies share most neighbours, so however many there are, nearly all meet the first of them here.
+    """
+    line = F.struct("at", "line_set", "size", "parity").alias("line")
+    words = F.sort_array("words")
+    pairs = [(F.get(words, F.lit(i)), F.get(words, F.lit(i + 1))) for i in range(NEIGHBOURS)]
+    keys = F.array(*(F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in pairs))
+    entries = sets.select(line, F.explode(keys).alias("key")).where("key is not null")
+    first = entries.groupBy("key").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    _, _, possible = _differing("line", "first", similarity)
+    met = entries.join(first, "key").where((F.col("first.at") < F.col("line.at")) & possible)
+    return met.select(*(F.struct(f"{c}.line_set", f"{c}.at").alias(n) for c, n in (("line", "later"), ("first", "earlier")))).distinct()
+
+
 def candidate_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """``line_set, other, different``: pairs that may have the similarity, and in how many words they differ at least."""
-    entries = sets.select("line_set", "size", "parity", (F.col("size") - F.col("alone")).alias("rest"), F.posexplode("words").alias("i", "word"))
-    entries = entries.select("word", "line_set", "size", "parity", (F.col("rest") - F.col("i")).alias("rest"))
+    """``line_set, other, different``: pairs that may have the similarity, and in how many words they differ at least.
+
+    At least one line of a pair is ``open``, not yet known to resemble an earlier one.
+    """
+    entries = sets.select("line_set", "size", "parity", "open", (F.col("size") - F.col("alone")).alias("rest"), F.posexplode("words").alias("i", "word"))
+    entries = entries.select("word", "line_set", "size", "parity", "open", (F.col("rest") - F.col("i")).alias("rest"))
     a, b = entries.alias("a"), entries.alias("b")
-    both_sizes = F.col("a.size") + F.col("b.size")
-    needed = F.lit(similarity / (1 + similarity)) * both_sizes - 1e-6
-    different = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    possible = (F.least("a.rest", "b.rest") >= needed) & (F.least("a.size", "b.size") >= needed) & (different <= both_sizes - 2 * needed)
+    different, needed, possible = _differing("a", "b", similarity)
+    possible &= (F.least("a.rest", "b.rest") >= needed) & (F.col("a.open") | F.col("b.open"))
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set")) & possible)
     return pairs.select(F.col("a.line_set"), F.col("b.line_set").alias("other"), different.alias("different")).distinct()
 
 
+def _line_words(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``line_set, words`` of all lines in ``pairs``."""
+    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct().select("line.*")
+    by_document = asked.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("line_set", "at")).alias("lines"))
+    lines = texts.join(broadcast_if_small(stored(by_document, "asked-lines"), MOST_BROADCAST_DOCUMENTS), "id").select("text", "lines")
+    words = lines.mapInArrow(_different_words, "line_set long, words array<binary>").dropDuplicates(["line_set"])
+    # Spark intersects arrays of strings by hash, but arrays of binary values by comparing all with all.
+    return stored(words.select("line_set", F.col("words").cast("array<string>")), "line-words")
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """The pair of each later line that differs least."""
+    likeliest = F.min_by(F.struct("later", "earlier"), F.struct("different", "earlier.at", "earlier.line_set")).alias("pair")
+    return pairs.groupBy("later.line_set").agg(likeliest).select("pair.*")
+
+
 def _alike(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """The later lines of ``pairs`` whose words are similar to the earlier line's, with that line's place."""
     both = pairs.select("later", "earlier").join(words, F.col("later.line_set") == F.col("line_set")).select("later", "earlier", F.col("words").alias("a"))
@@ -171,26 +217,27 @@ def _alike(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
 def earlier_lines(sets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``line_set, first``: the sets that are similar to one first seen earlier, and the place of such a one.
 
-    One earlier line is enough, so each set is compared with its likeliest one first, and only sets
-    that differ from that are compared with all the others.
+    One earlier line is enough, so near copies are first compared with the first of their kind, which
+    takes a pair for each and not for each two.  Only sets that differ from that meet all the others,
+    the likeliest one first.
     """
-    found = stored(candidate_pairs(sets, similarity), "line-pairs")
-    seen = sets.select("line_set", "at")
-    placed = found.join(seen, "line_set").select(F.struct("line_set", "at").alias("a"), "other", "different")
-    placed = placed.join(seen, F.col("other") == F.col("line_set")).select("a", F.struct("line_set", "at").alias("b"), "different")
+    near = stored(pairs_with_first(sets, similarity), "first-pairs")
+    copies = _alike(near, _line_words(near, texts), similarity).groupBy("line_set").agg(F.min("first").alias("first"))
+    copies = stored(copies, "alike-lines")
+    known = broadcast_if_small(copies.select("line_set", F.lit(False).alias("open")), MOST_BROADCAST_LINES)
+    still = sets.join(known, "line_set", "left").withColumn("open", F.coalesce("open", F.lit(True)))
+    found = stored(candidate_pairs(still, similarity), "line-pairs")
+    seen = still.select("line_set", "at", "open")
+    placed = found.join(seen, "line_set").select(F.struct("line_set", "at", "open").alias("a"), "other", "different")
+    placed = placed.join(seen, F.col("other") == F.col("line_set")).select("a", F.struct("line_set", "at", "open").alias("b"), "different")
     a_first = F.col("a.at") < F.col("b.at")
     earlier, later = F.when(a_first, F.col("a")).otherwise(F.col("b")), F.when(a_first, F.col("b")).otherwise(F.col("a"))
-    pairs = stored(placed.where("a.at != b.at").select(later.alias("later"), earlier.alias("earlier"), "different"), "placed-pairs")
-    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct().select("line.*")
-    by_document = asked.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("line_set", "at")).alias("lines"))
-    lines = texts.join(broadcast_if_small(stored(by_document, "asked-lines"), MOST_BROADCAST_DOCUMENTS), "id").select("text", "lines")
-    words = lines.mapInArrow(_different_words, "line_set long, words array<binary>").dropDuplicates(["line_set"])
-    # Spark intersects arrays of strings by hash, but arrays of binary values by comparing all with all.
-    words = stored(words.select("line_set", F.col("words").cast("array<string>")), "line-words")
-    likeliest = F.min_by(F.struct("later", "earlier"), F.struct("different", "earlier.at", "earlier.line_set")).alias("pair")
-    alike = stored(_alike(pairs.groupBy("later.line_set").agg(likeliest).select("pair.*"), words, similarity), "alike-lines")
+    placed = placed.where("a.at != b.at").select(later.alias("later"), earlier.alias("earlier"), "different").where("later.open")
+    pairs = stored(placed.select(*(F.struct(f"{c}.line_set", f"{c}.at").alias(c) for c in ("later", "earlier")), "different"), "placed-pairs")
+    words = _line_words(pairs, texts)
+    alike = stored(_alike(_likeliest(pairs), words, similarity), "alike-lines")
     others = pairs.join(alike, F.col("later.line_set") == F.col("line_set"), "left_anti")
-    return alike.union(stored(_alike(others, words, similarity), "alike-lines"))
+    return copies.union(alike).union(stored(_alike(others, words, similarity), "alike-lines"))
 
 
 def repeated_lines(

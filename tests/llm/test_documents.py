@@ -145,6 +145,20 @@ def test_lines_unlike_their_likeliest_earlier_line_meet_the_others(frame):
     assert {tuple(r) for r in line_dedup.repeated_lines(frame(rows)).collect()} == expected and len(expected) >= 30
 
 
+def test_near_copies_meet_the_first_of_them_not_each_other(frame, monkeypatch):
+    words, counts = [f"w{n}" for n in range(40)], defaultdict(int)
+
+    def counted(df, purpose):
+        rows = stored(df, purpose)
+        counts[purpose] += rows.count()
+        return rows
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    rows = [(n, " ".join(f"x{n}" if i == n % 40 else w for i, w in enumerate(words)), "made up") for n in range(300)]
+    assert {tuple(r) for r in line_dedup.repeated_lines(frame(rows)).collect()} == {(n, 0) for n in range(1, 300)}
+    assert sum(n for purpose, n in counts.items() if purpose.endswith("-pairs")) < 10 * len(rows)
+
+
 def test_stored_rows_leave_no_shuffle_files(spark):
     folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
 
