@@ -159,6 +159,43 @@ def test_near_copies_meet_the_first_of_them_not_each_other(frame, monkeypatch):
     assert sum(n for purpose, n in counts.items() if purpose.endswith("-pairs")) < 10 * len(rows)
 
 
+def test_lines_that_share_frequent_words_match_all_pairs(frame):
+    # Every word is in more than a thousand lines, so no line meets all others at first.
+    rng = np.random.default_rng(3)
+    words = np.array([f"w{n}" for n in range(14)])
+    texts = [" ".join(rng.permutation(words)[: 6 + n % 4]) for n in range(2600)]
+    found = {r.doc_id for r in line_dedup.repeated_lines(frame([(n, t, "made up") for n, t in enumerate(texts)])).collect()}
+    sets = [frozenset(t.split()) for t in texts]
+    first = {}
+    for n, s in enumerate(sets):
+        first.setdefault(s, n)
+    expected = {n for n, s in enumerate(sets) if any(o < n and 10 * len(s & other) >= 8 * len(s | other) for other, o in first.items())}
+    assert found == expected and len(set(sets)) > 2 * line_dedup.MANY
+
+
+def test_what_is_stored_of_the_lines_is_small_beside_the_texts(frame, monkeypatch):
+    written = []
+
+    def kept(df, purpose):
+        rows = stored(df, purpose)
+        written.extend(Path(f.removeprefix("file://")).stat().st_size for f in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "stored", kept)
+    rng = np.random.default_rng(7)
+    texts = ["\n".join(" ".join(f"word{n}" for n in rng.integers(0, 200_000, 50)) for _ in range(10)) for _ in range(1000)]
+    assert line_dedup.repeated_lines(frame([(n, t, "made up") for n, t in enumerate(texts)])).count() == 0
+    assert 0 < sum(written) < 0.2 * sum(map(len, texts)), sum(written) / sum(map(len, texts))
+
+
+def test_hashes_tell_words_apart():
+    words = [b"ab", b"ba", b"a", b"aa", "é".encode(), b"x" * 64, b"x" * 65, b"x" * 3000, *(str(n).encode() for n in range(50_000))]
+    one, _, _ = line_dedup.word_hashes([b" ".join(words)])
+    other, line, _ = line_dedup.word_hashes([b"", b"\t".join(words[:100]) + b"\r\n \n", b"\x0b".join(words[100:])])
+    assert len(np.unique(one)) == len(words) and (one == other).all()
+    assert (line == np.repeat([1, 4], [100, len(words) - 100])).all()
+
+
 def test_stored_rows_leave_no_shuffle_files(spark):
     folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
 
